@@ -1,0 +1,24 @@
+"""Reference SQL for the warehouse queries, for checking the Spark jobs with an
+independent engine (DuckDB) over the same raw tables registered as views.
+
+``staged_tables.sql`` defines the staged tables and the star schema as a WITH
+list; each ``<query>.sql`` is the final SELECT appended to it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """Full SQL of query ``name``: the shared WITH list plus its final SELECT."""
+    prefix = (SQL_DIR / "staged_tables.sql").read_text()
+    body = (SQL_DIR / f"{name}.sql").read_text()
+    return f"{prefix}\n{body}"
+
+
+def reference_queries() -> dict[str, str]:
+    """Every query that has reference SQL, by name."""
+    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != "staged_tables"}

@@ -7,6 +7,8 @@ row-count audit and the rejected-rows report follow exactly the same logic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,16 @@ class DataCheckError(RuntimeError):
     """A cleaning or publishing check failed; nothing was written for the table."""
 
 
-def order_steps(raw: DataFrame, params: RunParams = RunParams()) -> list[tuple[str, DataFrame]]:
+# Hook called with (step name, frame) after every cleaning step; it may wrap the
+# frame, for example to count the rows flowing through while a job runs.
+Tap = Callable[[str, DataFrame], DataFrame]
+
+
+def _no_tap(step: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def order_steps(raw: DataFrame, params: RunParams = RunParams(), tap: Tap = _no_tap) -> list[tuple[str, DataFrame]]:
     required = ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "src_line")
     require_columns(raw, required, "shop_orders")
     # Lifecycle times and the export time may be absent; they are then NULL.
@@ -59,9 +70,10 @@ def order_steps(raw: DataFrame, params: RunParams = RunParams()) -> list[tuple[s
     df = raw.select(*cols)
     if "ingested_at" not in raw.columns:
         df = df.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+    df = tap("read", df)
     parsed = df.withColumns({c: parse_time(F.col(c)) for c in ORDER_TIMES})
-    valid = parsed.where(F.col("order_status").isin(*params.valid_statuses))
-    staged = keep_first(valid, ["order_id"])
+    valid = tap("status_filter", parsed.where(F.col("order_status").isin(*params.valid_statuses)))
+    staged = tap("dedup", keep_first(valid, ["order_id"]))
     return [("read", df), ("status_filter", valid), ("dedup", staged)]
 
 
@@ -70,20 +82,22 @@ def stage_orders(raw: DataFrame, params: RunParams = RunParams()) -> DataFrame:
     return order_steps(raw, params)[-1][1].select(*ORDER_COLUMNS)
 
 
-def customer_steps(raw: DataFrame) -> list[tuple[str, DataFrame]]:
-    df = require_columns(raw, (*CUSTOMER_COLUMNS, "src_line"), "shop_customers")
-    staged = keep_first(df, ["customer_unique_id"])
+def customer_steps(
+    raw: DataFrame, params: RunParams = RunParams(), tap: Tap = _no_tap
+) -> list[tuple[str, DataFrame]]:
+    df = tap("read", require_columns(raw, (*CUSTOMER_COLUMNS, "src_line"), "shop_customers"))
+    staged = tap("dedup", keep_first(df, ["customer_unique_id"]))
     return [("read", df), ("dedup", staged)]
 
 
-def stage_customers(raw: DataFrame) -> DataFrame:
+def stage_customers(raw: DataFrame, params: RunParams = RunParams()) -> DataFrame:
     """One account per person: the line with the lowest source position, copied unchanged."""
     return customer_steps(raw)[-1][1].select(*CUSTOMER_COLUMNS)
 
 
-def item_steps(raw: DataFrame) -> list[tuple[str, DataFrame]]:
+def item_steps(raw: DataFrame, params: RunParams = RunParams(), tap: Tap = _no_tap) -> list[tuple[str, DataFrame]]:
     cols = ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
-    df = require_columns(raw, (*cols, "src_line"), "shop_order_items")
+    df = tap("read", require_columns(raw, (*cols, "src_line"), "shop_order_items"))
     typed = df.select(
         "order_id",
         F.col("order_item_id").cast("int").alias("order_item_id"),
@@ -97,40 +111,41 @@ def item_steps(raw: DataFrame) -> list[tuple[str, DataFrame]]:
     valid = typed.where((F.col("price") > 0) & (F.col("freight_value") >= 0)).withColumn(
         "item_total_value", (F.col("price") + F.col("freight_value")).cast("decimal(18,2)")
     )
-    staged = keep_first(valid, ["order_id", "order_item_id"])
+    valid = tap("amount_filter", valid)
+    staged = tap("dedup", keep_first(valid, ["order_id", "order_item_id"]))
     return [("read", df), ("amount_filter", valid), ("dedup", staged)]
 
 
-def stage_order_items(raw: DataFrame) -> DataFrame:
+def stage_order_items(raw: DataFrame, params: RunParams = RunParams()) -> DataFrame:
     """Amounts to cents, keep positive price and non-negative freight, add the line
     total, keep the first valid line per (order, line number)."""
     return item_steps(raw)[-1][1].select(*ITEM_COLUMNS)
 
 
-def product_steps(raw: DataFrame) -> list[tuple[str, DataFrame]]:
-    df = require_columns(raw, ("product_id", "product_category_name", *MEASURES, "src_line"), "shop_products")
-    categorised = df.where(F.col("product_category_name").isNotNull())
+def product_steps(raw: DataFrame, params: RunParams = RunParams(), tap: Tap = _no_tap) -> list[tuple[str, DataFrame]]:
+    df = tap("read", require_columns(raw, ("product_id", "product_category_name", *MEASURES, "src_line"), "shop_products"))
+    categorised = tap("drop_missing_category", df.where(F.col("product_category_name").isNotNull()))
     coerced = categorised.withColumns({m: coerce_measure(F.col(m).cast("string")) for m in MEASURES}).withColumn(
         "product_volume_cm3", F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
     )
-    staged = keep_first(coerced, ["product_id"])
+    staged = tap("dedup", keep_first(coerced, ["product_id"]))
     return [("read", df), ("drop_missing_category", categorised), ("dedup", staged)]
 
 
-def stage_products(raw: DataFrame) -> DataFrame:
+def stage_products(raw: DataFrame, params: RunParams = RunParams()) -> DataFrame:
     """Drop uncategorised products, measures to doubles (bad text is 0), add the
     volume, keep the first line per product."""
     return product_steps(raw)[-1][1].select(*PRODUCT_COLUMNS)
 
 
-def translation_steps(raw: DataFrame) -> list[tuple[str, DataFrame]]:
-    df = require_columns(raw, (*TRANSLATION_COLUMNS, "src_line"), "category_translation")
-    complete = df.dropna(subset=list(TRANSLATION_COLUMNS))
-    staged = keep_first(complete, ["product_category_name"])
+def translation_steps(raw: DataFrame, params: RunParams = RunParams(), tap: Tap = _no_tap) -> list[tuple[str, DataFrame]]:
+    df = tap("read", require_columns(raw, (*TRANSLATION_COLUMNS, "src_line"), "category_translation"))
+    complete = tap("drop_missing", df.dropna(subset=list(TRANSLATION_COLUMNS)))
+    staged = tap("dedup", keep_first(complete, ["product_category_name"]))
     return [("read", df), ("drop_missing", complete), ("dedup", staged)]
 
 
-def stage_category_translation(raw: DataFrame) -> DataFrame:
+def stage_category_translation(raw: DataFrame, params: RunParams = RunParams()) -> DataFrame:
     """Drop incomplete lines, keep the first English name per category (exact text)."""
     return translation_steps(raw)[-1][1].select(*TRANSLATION_COLUMNS)
 
@@ -151,6 +166,16 @@ STAGERS = {
     "stg_category_translation": stage_category_translation,
 }
 
+STAGED_COLUMNS = {
+    "stg_orders": ORDER_COLUMNS,
+    "stg_customers": CUSTOMER_COLUMNS,
+    "stg_order_items": ITEM_COLUMNS,
+    "stg_products": PRODUCT_COLUMNS,
+    "stg_category_translation": TRANSLATION_COLUMNS,
+}
+
+RAW_STEPS_OF_STAGED = {staged: STEPS[raw] for staged, raw in STAGED_FROM_RAW.items()}
+
 STAGED_KEYS = {
     "stg_orders": ("order_id",),
     "stg_customers": ("customer_unique_id",),
@@ -165,8 +190,7 @@ def stage_all(raw: dict[str, DataFrame], params: RunParams = RunParams()) -> dic
     out: dict[str, DataFrame] = {}
     for staged, source in STAGED_FROM_RAW.items():
         if source in raw:
-            fn = STAGERS[staged]
-            out[staged] = fn(raw[source], params) if staged == "stg_orders" else fn(raw[source])
+            out[staged] = STAGERS[staged](raw[source], params)
     return out
 
 
@@ -176,7 +200,7 @@ def step_counts(raw: dict[str, DataFrame], params: RunParams = RunParams()) -> D
     for table, fn in STEPS.items():
         if table not in raw:
             continue
-        steps = fn(raw[table], params) if table == "shop_orders" else fn(raw[table])
+        steps = fn(raw[table], params)
         for no, (step, df) in enumerate(steps, start=1):
             parts.append(
                 df.agg(F.count(F.lit(1)).alias("row_count")).select(

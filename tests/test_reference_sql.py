@@ -1,0 +1,34 @@
+"""Every query that has reference SQL returns exactly the rows DuckDB computes
+from the same raw tables, on the small sample and on the table copy with nulls,
+repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.helpers import duckdb_rows, rows
+from tillwise.plans import catalog
+from tillwise.plans.reference import reference_queries
+
+QUERIES = sorted(reference_queries())
+CORE = [
+    "stg_orders", "stg_customers", "stg_order_items", "stg_products", "stg_category_translation",
+    "dim_customers", "dim_products", "dim_date", "fct_sales", "fct_order_items", "mart_monthly_sales",
+    "mart_product_sales", "analytics_product_performance", "analytics_customer_rfm",
+    "analytics_customer_risk_scoring", "rejected_rows_report", "check_table_rules", "linked_customer_rfm",
+    "customer_account_map", "reconcile_revenue",
+]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_on_sample(spark, data_dir, name):
+    sf = str(data_dir / "sf0.001")
+    got = rows(getattr(catalog, name)(spark, sf).collect())
+    assert got == duckdb_rows(sf, reference_queries()[name])
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_matches_reference_on_odd_rows(spark, data_dir, name):
+    sf = str(data_dir / "odd")
+    got = rows(getattr(catalog, name)(spark, sf).collect())
+    assert got == duckdb_rows(sf, reference_queries()[name])

@@ -21,4 +21,4 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = "src_line")
     others = [c for c in df.columns if c not in keys and c != order_col]
     packed = F.min(F.struct(F.col(order_col).alias(order_col), *[F.col(c) for c in others])).alias("_first")
     out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order_col, *others]]).select(*df.columns)
+    return out.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])

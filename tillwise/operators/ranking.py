@@ -35,10 +35,16 @@ def number_rows(
     name: str,
     num_partitions: int | None = None,
     total_name: str | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name`` = 1..n in ``order``; ``order`` must be a total order (unique).
 
-    With ``total_name`` the row count n is added as well.
+    With ``total_name`` the row count n is added as well. The checkpoint is
+    not optional in general: Spark's range partitioner may re-sample with a
+    seed tied to the plan instance, so two evaluations of the same ranged
+    frame can disagree on partition bounds even over materialised input.
+    ``materialize=False`` is only for callers that consume the numbering in a
+    single evaluation.
     """
     order = list(order)
     ranged = (
@@ -47,7 +53,8 @@ def number_rows(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
-    ranged = checkpoint(ranged)
+    if materialize:
+        ranged = checkpoint(ranged)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the only single-task window here, bounded by the partition count.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -73,15 +80,19 @@ def ntile_of(rank: Column, total: Column, tiles: int) -> Column:
     return F.when(rank <= big, first).otherwise(rest).cast("int")
 
 
-def ntile(df: DataFrame, order: Sequence[Column], name: str, tiles: int = 5) -> DataFrame:
+def ntile(
+    df: DataFrame, order: Sequence[Column], name: str, tiles: int = 5, materialize: bool = True
+) -> DataFrame:
     """Add ``name`` = ``NTILE(tiles)`` over ``order`` (a total order)."""
-    ranked = number_rows(df, order, "_tile_rank", total_name="_tile_total")
+    ranked = number_rows(df, order, "_tile_rank", total_name="_tile_total", materialize=materialize)
     return ranked.withColumn(name, ntile_of(F.col("_tile_rank"), F.col("_tile_total"), tiles)).drop(
         "_tile_rank", "_tile_total"
     )
 
 
-def exact_percentiles(df: DataFrame, value: str, tie_key: str, fractions: Sequence[float]) -> DataFrame:
+def exact_percentiles(
+    df: DataFrame, value: str, tie_key: str, fractions: Sequence[float], materialize: bool = True
+) -> DataFrame:
     """Exact percentiles with linear interpolation (``percentile_cont``) of ``value``.
 
     NULL values are skipped. Returns one row per fraction (``fraction``,
@@ -90,7 +101,8 @@ def exact_percentiles(df: DataFrame, value: str, tie_key: str, fractions: Sequen
     whole column.
     """
     present = df.where(F.col(value).isNotNull()).select(value, tie_key)
-    ranked = number_rows(present, [F.col(value).asc(), F.col(tie_key).asc()], "_r", total_name="_n")
+    order = [F.col(value).asc(), F.col(tie_key).asc()]
+    ranked = number_rows(present, order, "_r", total_name="_n", materialize=materialize)
 
     def position(f: Column) -> Column:  # 0-based fractional position of a cut point
         return f * (F.col("_n") - 1)

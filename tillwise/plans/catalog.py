@@ -239,12 +239,12 @@ def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 # further analyses
 def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model(spark, source_dir)
-    return insights.delivery_performance_by_state(m.fct_sales, m.dim_customers, m.stg_orders)
+    return insights.delivery_performance_by_state(m.sales_rows, m.dim_customers, m.stg_orders)
 
 
 def category_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model(spark, source_dir)
-    return insights.category_month_revenue(m.fct_order_items, m.dim_products, m.stg_orders)
+    return insights.category_month_revenue(m.stg_order_items, m.product_categories, m.stg_orders)
 
 
 def seller_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def approx_spend_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model(spark, source_dir)
-    return insights.approx_top_products(m.fct_order_items, m.dim_products)
+    return insights.approx_top_products(m.stg_order_items, m.stg_products)
 
 
 # learned models

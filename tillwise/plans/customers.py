@@ -88,7 +88,8 @@ def score_rfm(tiled: DataFrame, five_is_best: bool = False, tiles: int = 5) -> D
 
 def customer_rfm(activity: DataFrame, params: RunParams, five_is_best: bool = False) -> DataFrame:
     """RFM table: quintiles, ``R-F-M`` score and segment per person with a dated order."""
-    return score_rfm(rfm_quintiles(rfm_base(activity, params), params.quintiles), five_is_best, params.quintiles)
+    tiled = rfm_quintiles(rfm_base(activity, params), params.quintiles)
+    return score_rfm(tiled, five_is_best, params.quintiles)
 
 
 def risk_scoring(dim: DataFrame, params: RunParams) -> DataFrame:

@@ -14,10 +14,15 @@ MONEY = "decimal(18,2)"
 
 
 def delivery_performance_by_state(sales: DataFrame, dim: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per customer state: delivered orders, mean days to delivery and late deliveries."""
-    delivered = sales.where(F.col("is_delivered") == 1).select("order_id", "customer_sk", "days_to_delivery")
+    """Per customer state: delivered orders, mean days to delivery and late deliveries.
+
+    ``sales`` are the order facts keyed by ``customer_id`` (``sales_rows``); an
+    account's state is that of the person the order fact credits.
+    """
+    delivered = sales.where(F.col("is_delivered") == 1).select("order_id", "customer_id", "days_to_delivery")
+    states = dim.groupBy("customer_id").agg(F.min_by("customer_state", "customer_sk").alias("customer_state"))
     times = orders.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
-    joined = delivered.join(dim.select("customer_sk", "customer_state"), "customer_sk").join(times, "order_id")
+    joined = delivered.join(states, "customer_id").join(times, "order_id")
     late = F.coalesce(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False))
     return joined.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
@@ -26,16 +31,17 @@ def delivery_performance_by_state(sales: DataFrame, dim: DataFrame, orders: Data
     )
 
 
-def category_month_revenue(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Revenue and lines per English category and purchase month, lines of staged orders only."""
+def category_month_revenue(items: DataFrame, categories: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue and lines per English category and purchase month, for staged lines
+    of known products whose order is staged."""
     months = orders.select("order_id", year_month(F.col("order_purchase_timestamp")).alias("year_month"))
     per_product_month = (
-        lines.join(months, "order_id")
-        .groupBy("product_sk", "year_month")
+        items.join(months, "order_id")
+        .groupBy("product_id", "year_month")
         .agg(F.sum("item_total_value").alias("_rev"), F.count(F.lit(1)).alias("_lines"))
     )
     joined = per_product_month.join(
-        products.select("product_sk", F.col("product_category_name_english").alias("product_category")), "product_sk"
+        categories.select("product_id", F.col("product_category_name_english").alias("product_category")), "product_id"
     )
     return joined.groupBy("product_category", "year_month").agg(
         F.sum("_rev").cast(MONEY).alias("total_revenue"), F.sum("_lines").cast("long").alias("lines")
@@ -100,15 +106,15 @@ def approx_spend_percentiles(dim: DataFrame, accuracy: int = 10_000) -> DataFram
     ).select(F.col("percentile").cast("int"), F.col("value").cast(MONEY))
 
 
-def approx_top_products(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products with the most lines.
+def approx_top_products(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most lines among staged lines of known products.
 
     Counts are exact per product (partial aggregation keeps a dominant product
     to one row per input partition), so every product above any share of
     lines that fits in the top ``k`` is caught and its count is exact.
     """
-    counts = lines.groupBy("product_sk").agg(F.count(F.lit(1)).alias("approx_lines"))
-    named = counts.join(products.select("product_sk", "product_id"), "product_sk")
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
+    named = counts.join(products.select("product_id"), "product_id")
     return named.orderBy(F.desc("approx_lines"), F.asc("product_id")).limit(k).select(
         "product_id", F.col("approx_lines").cast("long")
     )

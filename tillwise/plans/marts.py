@@ -30,15 +30,16 @@ def monthly_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     ).orderBy("year_month")
 
 
-def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_sales(items: DataFrame, categories: DataFrame) -> DataFrame:
     """Per English category: revenue with freight, lines sold and mean price without it.
 
+    Counts every staged line of a known product (the line fact's rows).
     Untranslated products share one NULL category. Lines are first summed per
-    product, so a best-selling product is combined map-side before any shuffle
-    by category.
+    product, so a best-selling product is combined map-side and the join to
+    the product table sees one row per product, never a skewed key.
     """
-    per_product = per_product_sales(lines)
-    joined = per_product.join(products.select("product_sk", "product_category_name_english"), "product_sk")
+    per_product = per_product_sales(items)
+    joined = per_product.join(categories.select("product_id", "product_category_name_english"), "product_id")
     grouped = joined.groupBy(F.col("product_category_name_english").alias("product_category")).agg(
         F.sum("_revenue").cast(MONEY).alias("total_revenue"),
         F.sum("_lines").alias("total_items_sold"),
@@ -52,20 +53,21 @@ def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_revenue"), F.asc_nulls_first("product_category"))
 
 
-def per_product_sales(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("product_sk").agg(
+def per_product_sales(items: DataFrame) -> DataFrame:
+    """Per product id of staged lines: line count, revenue and summed price."""
+    return items.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum("item_total_value").alias("_revenue"),
-        F.sum("item_price").alias("_price_sum"),
+        F.sum("price").alias("_price_sum"),
     )
 
 
-def product_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_performance(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per sold product: lines sold, revenue and mean price; unsold products have no row."""
-    per_product = per_product_sales(lines)
+    per_product = per_product_sales(items)
     joined = per_product.join(
         products.select("product_sk", "product_id", F.col("product_category_name_english").alias("category_english")),
-        "product_sk",
+        "product_id",
     )
     return joined.select(
         "product_sk",

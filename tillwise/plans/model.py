@@ -7,13 +7,15 @@ surrogate keys) instead of rebuilding them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.params import RunParams
 from tillwise.plans import customers, marts, staging, warehouse
-from tillwise.sources.raw import read_raw_tables
+from tillwise.sources.raw import RAW_TABLES, read_raw_table
 
 DERIVED_TABLES = (
     "dim_customers",
@@ -44,18 +46,86 @@ DERIVED_KEYS = {
 }
 
 
+class LazyTables(Mapping):
+    """Tables by name, each built by its loader on first use.
+
+    A loader returning None marks the table as absent. Queries that need one
+    table never pay for reading or planning the others.
+    """
+
+    def __init__(self, loaders: dict[str, Callable[[], DataFrame | None]]):
+        self._loaders = loaders
+        self._done: dict[str, DataFrame | None] = {}
+
+    def _get(self, name: str) -> DataFrame | None:
+        if name not in self._done:
+            self._done[name] = self._loaders[name]() if name in self._loaders else None
+        return self._done[name]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        df = self._get(name)
+        if df is None:
+            raise KeyError(name)
+        return df
+
+    def __contains__(self, name: object) -> bool:
+        return isinstance(name, str) and self._get(name) is not None
+
+    def __iter__(self) -> Iterator[str]:
+        return (n for n in self._loaders if n in self)
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
+
+def lazy_raw(spark: SparkSession, source_dir: str) -> LazyTables:
+    """Raw tables under ``source_dir``, read on first use; a missing one is absent."""
+
+    def loader(name: str) -> Callable[[], DataFrame | None]:
+        def load() -> DataFrame | None:
+            try:
+                return read_raw_table(spark, source_dir, name)
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                    return None
+                raise
+
+        return load
+
+    return LazyTables({name: loader(name) for name in RAW_TABLES})
+
+
+def lazy_staged(raw: Mapping[str, DataFrame], params: RunParams) -> LazyTables:
+    """Staged tables cleaned from ``raw`` on first use."""
+
+    def loader(staged_name: str, raw_name: str) -> Callable[[], DataFrame | None]:
+        def build() -> DataFrame | None:
+            return staging.STAGERS[staged_name](raw[raw_name], params) if raw_name in raw else None
+
+        return build
+
+    return LazyTables({s: loader(s, r) for s, r in staging.STAGED_FROM_RAW.items()})
+
+
 class Model:
     """Staged inputs plus every derived table of one run, built on demand."""
 
-    def __init__(self, staged: dict[str, DataFrame], params: RunParams = RunParams(), raw: dict | None = None):
+    def __init__(
+        self, staged: Mapping[str, DataFrame], params: RunParams = RunParams(), raw: Mapping | None = None
+    ):
         self.staged = staged
         self.params = params
         self.raw = raw or {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, source_dir: str, params: RunParams = RunParams()) -> Model:
-        raw = read_raw_tables(spark, source_dir)
-        return cls(staging.stage_all(raw, params), params, raw)
+        raw = lazy_raw(spark, source_dir)
+        return cls(lazy_staged(raw, params), params, raw)
+
+    @classmethod
+    def from_raw_frames(cls, raw: Mapping[str, DataFrame], params: RunParams = RunParams()) -> Model:
+        """Model over raw frames already loaded (for example from another source format)."""
+        return cls(lazy_staged(raw, params), params, raw)
 
     @classmethod
     def from_staged(cls, staged: dict[str, DataFrame], params: RunParams = RunParams()) -> Model:
@@ -91,17 +161,25 @@ class Model:
     def dim_customers(self) -> DataFrame:
         return warehouse.dim_customers(self.activity)
 
+    @cached_property
+    def product_categories(self) -> DataFrame:
+        return warehouse.product_categories(self.stg_products, self.stg_category_translation)
+
     @cached_property
     def dim_products(self) -> DataFrame:
-        return warehouse.dim_products(self.stg_products, self.stg_category_translation)
+        return warehouse.dim_products(self.product_categories)
 
     @cached_property
     def dim_date(self) -> DataFrame:
         return warehouse.dim_date(self.stg_orders)
 
+    @cached_property
+    def sales_rows(self) -> DataFrame:
+        return warehouse.sales_rows(self.stg_orders, self.stg_order_items, self.stg_customers)
+
     @cached_property
     def fct_sales(self) -> DataFrame:
-        return warehouse.fct_sales(self.stg_orders, self.stg_order_items, self.dim_customers)
+        return warehouse.fct_sales(self.sales_rows, self.dim_customers)
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
@@ -110,7 +188,7 @@ class Model:
     # marts and analytics
     @cached_property
     def mart_monthly_sales(self) -> DataFrame:
-        return marts.monthly_sales(self.fct_sales, self.dim_date)
+        return marts.monthly_sales(self.sales_rows, self.dim_date)
 
     @property
     def analytics_monthly_revenue(self) -> DataFrame:
@@ -118,11 +196,11 @@ class Model:
 
     @cached_property
     def mart_product_sales(self) -> DataFrame:
-        return marts.product_sales(self.fct_order_items, self.dim_products)
+        return marts.product_sales(self.stg_order_items, self.product_categories)
 
     @cached_property
     def analytics_product_performance(self) -> DataFrame:
-        return marts.product_performance(self.fct_order_items, self.dim_products)
+        return marts.product_performance(self.stg_order_items, self.dim_products)
 
     @cached_property
     def rfm_tiles(self) -> DataFrame:

@@ -250,8 +250,10 @@ def reconcile_revenue(model: Model) -> DataFrame:
     def total(df: DataFrame, col: str) -> DataFrame:
         return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("decimal(18,2)").alias("t"))
 
+    # Keyless forms of the facts carry the same rows and amounts as the keyed tables.
+    lines = m.stg_order_items.join(m.stg_products.select("product_id"), "product_id", "left_semi")
     pairs = [
-        ("customer_spend_vs_sales", total(m.dim_customers, "total_spent"), total(m.fct_sales, "total_order_value")),
+        ("customer_spend_vs_sales", total(m.dim_customers, "total_spent"), total(m.sales_rows, "total_order_value")),
         (
             "category_vs_product",
             total(m.mart_product_sales, "total_revenue"),
@@ -262,7 +264,7 @@ def reconcile_revenue(model: Model) -> DataFrame:
             total(m.mart_monthly_sales, "total_revenue"),
             total(m.analytics_monthly_revenue, "total_revenue"),
         ),
-        ("lines_vs_sales", total(m.fct_order_items, "item_total_value"), total(m.fct_sales, "total_order_value")),
+        ("lines_vs_sales", total(lines, "item_total_value"), total(m.sales_rows, "total_order_value")),
     ]
     rows = []
     for check, left, right in pairs:

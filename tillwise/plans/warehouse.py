@@ -83,9 +83,9 @@ def dim_customers(activity: DataFrame) -> DataFrame:
     return activity.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Staged products with the English category (NULL when untranslated) and ``product_sk``."""
-    joined = products.join(translation, "product_category_name", "left").select(
+def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Staged products with the English category (NULL when untranslated), not yet keyed."""
+    return products.join(translation, "product_category_name", "left").select(
         "product_id",
         "product_category_name",
         "product_category_name_english",
@@ -95,8 +95,12 @@ def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
         "product_weight_g",
         "product_volume_cm3",
     )
-    numbered = number_rows(joined, [F.col("product_id").asc()], "product_sk")
-    return numbered.select("product_sk", *joined.columns)
+
+
+def dim_products(categories: DataFrame) -> DataFrame:
+    """Product dimension: ``product_categories`` numbered 1..n by ``product_id``."""
+    numbered = number_rows(categories, [F.col("product_id").asc()], "product_sk")
+    return numbered.select("product_sk", *categories.columns)
 
 
 def date_span(orders: DataFrame) -> DataFrame:
@@ -135,15 +139,17 @@ def account_keys(dim: DataFrame) -> DataFrame:
     return dim.groupBy("customer_id").agg(F.min("customer_sk").alias("customer_sk"))
 
 
-def fct_sales(orders: DataFrame, items: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per staged order of a kept account, with totals, line count and delivery time."""
+def sales_rows(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order facts without surrogate keys: staged orders of a kept account with
+    totals, line count and delivery time. ``customer_id`` stands in for the key."""
     zero = F.lit(0).cast(MONEY)
-    sales = orders_with_totals(orders, items).join(account_keys(dim), "customer_id")
+    kept = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+    sales = orders_with_totals(kept, items)
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
-    out = sales.select(
+    return sales.select(
         "order_id",
-        "customer_sk",
+        "customer_id",
         date_key(F.to_date(purchase)).alias("order_date_sk"),
         "order_status",
         F.coalesce("total_price", zero).alias("total_price"),
@@ -153,8 +159,19 @@ def fct_sales(orders: DataFrame, items: DataFrame, dim: DataFrame) -> DataFrame:
         days_between(purchase, delivered).alias("days_to_delivery"),
         F.when(delivered.isNotNull(), 1).otherwise(0).alias("is_delivered"),
     )
-    numbered = number_rows(out, [F.col("order_id").asc()], "sales_id")
-    return numbered.select("sales_id", *out.columns)
+
+
+FCT_SALES_COLUMNS = (
+    "sales_id", "order_id", "customer_sk", "order_date_sk", "order_status", "total_price", "total_freight",
+    "total_order_value", "order_item_count", "days_to_delivery", "is_delivered",
+)
+
+
+def fct_sales(sales: DataFrame, dim: DataFrame) -> DataFrame:
+    """Order fact: ``sales_rows`` with ``customer_sk`` and ``sales_id`` numbered by order."""
+    keyed = sales.join(account_keys(dim), "customer_id").drop("customer_id")
+    numbered = number_rows(keyed, [F.col("order_id").asc()], "sales_id")
+    return numbered.select(*FCT_SALES_COLUMNS)
 
 
 def fct_order_items(items: DataFrame, products: DataFrame) -> DataFrame:

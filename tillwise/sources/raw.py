@@ -101,12 +101,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 
     Every field is read as text and then converted by column name, so column
     order in the file does not matter. Doubled quotes inside quoted fields are
-    unescaped. Unparseable values become NULL instead of failing the read.
+    unescaped and surrounding spaces inside values are kept. Unparseable values become NULL instead of failing the read.
     Columns the schema does not name pass through as text.
     """
-    df = normalize_columns(
-        spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # An unquoted empty field is NULL and a quoted one ("") is empty text:
+        # a null marker that cannot occur in text keeps the two apart.
+        .option("nullValue", "\u0000")
     )
+    df = normalize_columns(reader.csv(path))
     if schema is None:
         return df
     typed = [

@@ -56,6 +56,8 @@ def export_csv(df: DataFrame, path: str) -> tuple[int, int]:
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return int(counted.get["rows"]), len(df.columns)

@@ -59,7 +59,7 @@ def test_keep_first_survives_a_dominant_key(spark):
     got = {r.k: r.src_line for r in keep_first(df, ["k"]).collect()}
     assert got["hot"] == 1 and len(got) == 101
     plan = keep_first(df, ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_exact_percentiles_match_percentile_cont(spark):

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = "src_line") -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order_col``.
 
-    Written as an aggregation of ``min(struct(order_col, ...))`` rather than a
-    ``row_number`` window, so Spark combines each key map-side before the
-    shuffle: a key holding a third of all rows still reaches the reducer as one
-    partial row per input partition. Exact copies share ``order_col`` and are
-    equal, so which copy wins does not matter. Column order is preserved.
+    ``row_number() = 1`` is planned as a partial ``WindowGroupLimit`` before
+    the shuffle and a final one after it, so a key holding a third of all rows
+    reaches its reducer as one row per input partition. Unlike an aggregate
+    over a struct of all columns, it lets Catalyst prune the columns a query
+    never reads down to the Parquet scan. Exact copies share ``order_col`` and
+    are equal, so which copy wins does not matter; NULL keys form one group.
     """
-    keys = list(keys)
-    others = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.min(F.struct(F.col(order_col).alias(order_col), *[F.col(c) for c in others])).alias("_first")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
+    first = Window.partitionBy(*keys).orderBy(F.col(order_col).asc())
+    return df.withColumn("_first", F.row_number().over(first)).where(F.col("_first") == 1).drop("_first")

@@ -70,3 +70,16 @@ def test_exact_percentiles_match_percentile_cont(spark):
     want = df.agg(*[F.percentile(F.col("v").cast("double"), f).alias(str(f)) for f in (0.25, 0.5, 0.75)]).first()
     for f in (0.25, 0.5, 0.75):
         assert got[f] == pytest.approx(want[str(f)], abs=1e-9)
+
+
+def test_learned_scores_use_builtin_expressions(spark, data_dir):
+    from tillwise.plans import catalog
+
+    sf = str(data_dir / "sf0.001")
+    churn = catalog.churn_model(spark, sf)
+    plan = churn._jdf.queryExecution().executedPlan().toString()
+    assert "ScalaUDF" not in plan and "EvalPython" not in plan
+    probs = [r.churn_probability for r in churn.collect()]
+    assert probs and all(0.0 <= p <= 1.0 for p in probs)
+    clusters = {r.cluster for r in catalog.customer_clusters(spark, sf).collect()}
+    assert clusters <= {0, 1, 2, 3} and len(clusters) > 1

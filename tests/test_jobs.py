@@ -129,3 +129,32 @@ def test_dashboard_refresh_matches_cards(spark, data_dir, scratch):
     assert row.total_revenue == catalog.kpi_total_revenue(spark, sf).first()[0]
     for name in jobs.DASHBOARD_TABLES:
         assert read_table(spark, f"{root}/dashboard", name).count() == getattr(catalog, name)(spark, sf).count()
+
+
+def test_csv_exports_without_positions_stage_in_file_order(spark, scratch):
+    from tillwise.plans.model import Model
+    from tillwise.sources.raw import read_csv_tables
+
+    folder = fresh(scratch, "csv-exports")
+    # made-up export in two files; the later line of o1 must lose to the earlier one
+    with open(f"{folder}/part1.csv", "w") as fh:
+        fh.write("Order_ID , customer_id,order_status,order_purchase_timestamp\n")
+        fh.write('o1,c1,delivered,2020-01-01 10:00:00\no2,c2,"shipped",2020-01-02T11:00:00\n')
+    with open(f"{folder}/part2.csv", "w") as fh:
+        fh.write("order_id,customer_id,order_status,order_purchase_timestamp\n")
+        fh.write("o1,c9,delivered,2020-03-01 10:00:00\no3,c3,NA,2020-01-03\n")
+    raw = read_csv_tables(spark, folder, {"shop_orders": "part*.csv"})
+    positions = sorted((r.order_id, r.customer_id, r.src_line) for r in raw["shop_orders"].collect())
+    assert positions == [("o1", "c1", 1), ("o1", "c9", 3), ("o2", "c2", 2), ("o3", "c3", 4)]
+    staged = {r.order_id: r.customer_id for r in Model.from_raw_frames(raw).stg_orders.collect()}
+    assert staged == {"o1": "c1", "o2": "c2"}
+
+
+def test_capped_risk_score(spark):
+    from tests.worked_example import AS_OF, raw_frames
+    from tillwise.params import RunParams
+    from tillwise.plans.model import Model
+
+    model = Model.from_raw_frames(raw_frames(spark), RunParams(as_of=AS_OF.replace(year=2020), cap_score=True))
+    scores = [r.risk_score for r in model.analytics_customer_risk_scoring.collect()]
+    assert None in scores and max(s for s in scores if s is not None) == 1.0

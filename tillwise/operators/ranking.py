@@ -23,12 +23,6 @@ _PART = "_rank_part"
 _POS = "_rank_pos"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -47,9 +41,11 @@ def number_rows(
     single evaluation.
     """
     order = list(order)
+    # Without a fixed count, adaptive execution may merge adjacent ranges to fit
+    # the data; merged ranges stay contiguous and in order, so numbering holds.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(_partitions(df, num_partitions), *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Order statuses that staging keeps; compared exactly (case and white space matter).
 VALID_STATUSES = ("delivered", "shipped", "approved")
@@ -26,8 +26,7 @@ class RunParams:
     valid_statuses: tuple[str, ...] = VALID_STATUSES
     # Customer is active when the last purchase lies at most this many days before as_of.
     active_days: int = 90
-    # Customers whose quintiles are built; the dashboard reads the same figures.
+    # Number of tiles of each RFM ranking.
     quintiles: int = 5
-    # Rows a broadcast side may hold when the job itself decides to broadcast.
-    broadcast_row_limit: int = 2_000_000
-    extra: dict = field(default_factory=dict)
+    # Cap the churn-risk score at 1 (it otherwise grows with inactivity).
+    cap_score: bool = False

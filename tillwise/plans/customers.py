@@ -116,6 +116,8 @@ def risk_scoring(dim: DataFrame, params: RunParams) -> DataFrame:
     score = F.round(
         F.col("_e") / 365.0 * 0.4 + flag(n < 3) * 0.3 + flag(v < 100) * 0.2 + flag(F.col("is_active") == 0) * 0.1, 2
     )
+    if params.cap_score:
+        score = F.when(score > 1.0, F.lit(1.0)).otherwise(score)  # NULL stays NULL
     category = (
         F.when((d > 90) & (v > 500), "CRITICAL")
         .when(d > 90, "HIGH")

@@ -5,9 +5,11 @@ from tillwise.sources.raw import (
     MissingColumnError,
     normalize_columns,
     read_csv_table,
+    read_csv_tables,
     read_raw_table,
     read_raw_tables,
     require_columns,
+    with_source_position,
 )
 
 __all__ = [
@@ -15,7 +17,9 @@ __all__ = [
     "MissingColumnError",
     "normalize_columns",
     "read_csv_table",
+    "read_csv_tables",
     "read_raw_table",
     "read_raw_tables",
     "require_columns",
+    "with_source_position",
 ]

@@ -96,6 +96,50 @@ def read_raw_tables(spark: SparkSession, source_dir: str, names: Iterable[str] =
     return out
 
 
+def with_source_position(df: DataFrame, name: str = "src_line") -> DataFrame:
+    """Add ``name`` = 1..n in file order to a frame read straight from files.
+
+    Must be applied directly to a scan: file path, block start and the row's
+    position inside its split identify where each line sat, and a distributed
+    numbering turns that into consecutive positions. Exact copies get
+    different positions here; staging treats them as separate lines.
+    """
+    from tillwise.operators.ranking import number_rows
+
+    located = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    numbered = number_rows(located, [F.col("_file"), F.col("_block"), F.col("_row")], name)
+    return numbered.drop("_file", "_block", "_row")
+
+
+def read_csv_tables(
+    spark: SparkSession, folder: str, files: dict[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Read the raw tables from headered CSV exports in ``folder``.
+
+    ``files`` maps raw table names to file or folder names (default
+    ``<table>.csv``). Tables whose file is missing are left out. Files without
+    a ``src_line`` column get one from their line order.
+    """
+    files = files or {name: f"{name}.csv" for name in RAW_TABLES}
+    out: dict[str, DataFrame] = {}
+    for name, file_name in files.items():
+        try:
+            df = read_csv_table(spark, f"{folder.rstrip('/')}/{file_name}", RAW_SCHEMAS.get(name))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                continue
+            raise
+        if "src_line" not in df.columns:
+            df = with_source_position(df)
+        out[name] = df
+    return out
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headered CSV dataset (a file or a folder of part files).
 

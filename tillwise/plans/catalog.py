@@ -251,6 +251,11 @@ def seller_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.seller_revenue(model(spark, source_dir).stg_order_items)
 
 
+def seller_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return insights.seller_month_revenue(m.stg_order_items, m.stg_orders)
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model(spark, source_dir)
     return insights.customer_cohort_retention(m.dim_customers, m.stg_orders)

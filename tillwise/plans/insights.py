@@ -66,6 +66,27 @@ def seller_revenue(items: DataFrame) -> DataFrame:
     return ranked.select("seller_id", "lines", "orders", "total_revenue", "revenue_rank")
 
 
+def seller_month_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: revenue, lines and orders of staged lines of staged orders.
+
+    Lines are combined per (seller, order) first, so the order count is a plain
+    count and a dominant seller is reduced map-side before the month grouping.
+    """
+    months = orders.select("order_id", year_month(F.col("order_purchase_timestamp")).alias("year_month"))
+    per_order = items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("item_total_value").alias("_rev")
+    )
+    return (
+        per_order.join(months, "order_id")
+        .groupBy("seller_id", "year_month")
+        .agg(
+            F.sum("_rev").cast(MONEY).alias("total_revenue"),
+            F.sum("_lines").cast("long").alias("lines"),
+            F.count(F.lit(1)).cast("long").alias("orders"),
+        )
+    )
+
+
 def customer_cohort_retention(dim: DataFrame, orders: DataFrame) -> DataFrame:
     """Share of each first-order-month cohort ordering again k months later."""
     buyers = dim.where(F.col("first_order_date").isNotNull()).select(

@@ -158,3 +158,15 @@ def test_capped_risk_score(spark):
     model = Model.from_raw_frames(raw_frames(spark), RunParams(as_of=AS_OF.replace(year=2020), cap_score=True))
     scores = [r.risk_score for r in model.analytics_customer_risk_scoring.collect()]
     assert None in scores and max(s for s in scores if s is not None) == 1.0
+
+
+def test_constraint_counts(spark):
+    from tillwise.plans.quality import constraint_rows, union_all
+
+    # made-up fact rows: o1 twice, one NULL key, one NULL product key
+    df = spark.createDataFrame(
+        [("o1", 1, 1, 1.0, 1.0, 2.0), ("o1", 1, 2, 1.0, 1.0, 2.0), (None, 1, 3, 1.0, 1.0, 2.0), ("o2", 1, None, 1.0, 1.0, 2.0)],
+        "order_id string, item_sequence int, product_sk long, item_price double, item_freight double, item_total_value double",
+    )
+    got = {r.check: r.violations for r in union_all(constraint_rows("fct_order_items", df)).collect()}
+    assert got == {"key_unique": 1, "key_not_null": 1, "not_null": 1}

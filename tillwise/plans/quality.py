@@ -104,31 +104,42 @@ def _untranslated_categories(raw: dict[str, DataFrame]) -> DataFrame:
     return missing.agg(F.count(F.lit(1)).alias("violations"))
 
 
-def constraint_rows(name: str, df: DataFrame) -> list[DataFrame]:
-    """key_unique, key_not_null (and not_null for the facts) of one derived table."""
-    keys = list(DERIVED_KEYS[name])
+# Columns of the facts that must not be NULL besides their keys.
+NOT_NULL = {
+    "fct_sales": ("customer_sk", "order_date_sk", "order_status"),
+    "fct_order_items": ("product_sk", "item_price", "item_freight", "item_total_value"),
+}
+
+
+def _any_null(columns) -> F.Column:
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+    return cond
 
-    def row(check: str, counts: DataFrame) -> DataFrame:
-        return counts.select(F.lit(name).alias("table_name"), F.lit(check).alias("check"), F.col("violations").cast("long"))
 
-    any_null = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        any_null = cond if any_null is None else any_null | cond
-    rows = [
-        row("key_unique", count_repeated(df, keys, "violations")),
-        row("key_not_null", df.agg(F.count_if(any_null).alias("violations"))),
+def constraint_rows(name: str, df: DataFrame) -> list[DataFrame]:
+    """key_unique, key_not_null (and not_null for the facts) of one derived table.
+
+    All counts come from one grouping by the key: repeated keys are groups of
+    two or more rows, NULL keys are the groups with a NULL key part, and the
+    NOT NULL violations are summed per group on the way.
+    """
+    keys = list(DERIVED_KEYS[name])
+    extra = NOT_NULL.get(name)
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *([F.count_if(_any_null(extra)).alias("_x")] if extra else []),
+    )
+    checks = [
+        ("key_unique", F.count_if(F.col("_n") > 1)),
+        ("key_not_null", F.coalesce(F.sum(F.when(_any_null(keys), F.col("_n"))), F.lit(0))),
     ]
-    extra = {
-        "fct_sales": ("customer_sk", "order_date_sk", "order_status"),
-        "fct_order_items": ("product_sk", "item_price", "item_freight", "item_total_value"),
-    }.get(name)
     if extra:
-        cond = None
-        for c in extra:
-            cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-        rows.append(row("not_null", df.agg(F.count_if(cond).alias("violations"))))
-    return rows
+        checks.append(("not_null", F.coalesce(F.sum("_x"), F.lit(0))))
+    summary = per_key.agg(*[expr.cast("long").alias(check) for check, expr in checks])
+    rows = F.array(*[F.struct(F.lit(check).alias("check"), F.col(check).alias("violations")) for check, _ in checks])
+    return [summary.select(F.inline(rows)).select(F.lit(name).alias("table_name"), "check", "violations")]
 
 
 def check_constraints(model: Model) -> DataFrame:

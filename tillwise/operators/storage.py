@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -12,7 +13,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     Jobs write lineage cuts and scratch tables only there, never to a
-    machine-local folder, so they survive the loss of an executor.
+    machine-local folder, so they survive the loss of an executor. A local
+    session without the setting (a single machine, as in tests) gets a fresh
+    folder of its own; a cluster session without it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -20,9 +23,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="tillwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

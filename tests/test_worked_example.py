@@ -124,3 +124,62 @@ def test_dashboard_cards(model):
     assert row["total_revenue"] == Decimal("720.00")
     assert row["avg_order_value"] == pytest.approx(312.5)
     assert row["avg_risk_score"] == pytest.approx((0.67 + 0.70 + 0.40 + 0.55 + 0.50) / 5)
+
+
+def test_no_orders(spark):
+    raw = raw_frames(spark)
+    raw["shop_orders"] = raw["shop_orders"].limit(0)
+    raw["shop_order_items"] = raw["shop_order_items"].limit(0)
+    m = Model.from_raw_frames(raw, PARAMS)
+    assert m.dim_date.count() == 0
+    assert m.fct_sales.count() == 0 and m.mart_monthly_sales.count() == 0
+    assert m.analytics_customer_rfm.count() == 0
+    risk = m.analytics_customer_risk_scoring.collect()
+    assert len(risk) == 6 and {r.risk_category for r in risk} == {"VERY_LOW"}
+    assert {r.risk_score for r in risk} == {None}
+    assert dashboard.current_month_revenue(m.analytics_monthly_revenue).count() == 0
+    assert dashboard.mom_growth(m.analytics_monthly_revenue).count() == 0
+    cards = dashboard.headline_figures(m.dim_customers, m.analytics_customer_risk_scoring, m.analytics_monthly_revenue).first()
+    assert cards.total_customers == 6 and cards.critical_customers == 0
+    assert cards.total_revenue is None and cards.avg_order_value is None and cards.avg_risk_score is None
+    breakdown = {r.risk_category: r.customers for r in dashboard.risk_category_breakdown(m.analytics_customer_risk_scoring).collect()}
+    assert breakdown == {"CRITICAL": 0, "HIGH": 0, "MEDIUM": 0, "LOW": 0, "VERY_LOW": 6}
+
+
+def test_gap_month_has_no_growth(spark):
+    from decimal import Decimal as D
+
+    monthly = spark.createDataFrame(
+        [("2021-01", D("10.00"), 1, D("10.00")), ("2021-02", D("0.00"), 1, D("0.00")), ("2021-03", D("5.00"), 1, D("5.00")),
+         ("2021-05", D("8.00"), 1, D("8.00"))],
+        "year_month string, total_revenue decimal(18,2), total_orders long, avg_order_value decimal(18,2)",
+    )
+    got = {r.year_month: (r.prev_revenue, r.growth_pct) for r in dashboard.mom_growth(monthly).collect()}
+    assert got == {
+        "2021-01": (None, None),
+        "2021-02": (D("10.00"), -100.0),
+        "2021-03": (D("0.00"), None),
+        "2021-05": (None, None),
+    }
+
+
+def test_histogram_bins_are_left_closed(spark):
+    scores = spark.createDataFrame([(0.6,), (0.59,), (1.2,), (None,), (0.0,)], "risk_score double")
+    got = {r.bin: (r.bin_start, r.bin_end, r.customers) for r in dashboard.risk_histogram(scores).collect()}
+    assert got == {
+        3: (Decimal("0.6"), Decimal("0.8"), 1),
+        2: (Decimal("0.4"), Decimal("0.6"), 1),
+        6: (Decimal("1.2"), Decimal("1.4"), 1),
+        0: (Decimal("0.0"), Decimal("0.2"), 1),
+        None: (None, None, 1),
+    }
+
+
+def test_top_customers_break_ties_by_id(spark):
+    risk = spark.createDataFrame(
+        [(f"u{i:02d}", Decimal("100.00") if i < 12 else Decimal(200 + i)) for i in range(15)],
+        "customer_unique_id string, lifetime_value decimal(18,2)",
+    )
+    got = [(r["rank"], r.customer_unique_id) for r in dashboard.top_customers(risk).collect()]
+    assert got[:4] == [(1, "u14"), (2, "u13"), (3, "u12"), (4, "u00")]
+    assert len(got) == 10 and got[-1] == (10, "u06")

@@ -1,4 +1,4 @@
-"""Learned queries checked without reference SQL: the churn classifier on
+"""Learned queries checked without a SQL statement: the churn classifier on
 held-out months, the forecast against a least-squares fit, the clusters
 against brute-force nearest centres."""
 

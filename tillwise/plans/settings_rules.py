@@ -1,5 +1,6 @@
-"""Scoring rules from the settings file: threshold flags, named RFM patterns,
-recency/frequency/spend tiers and a weighted risk alert.
+"""Configured scoring rules: threshold flags, named RFM patterns,
+recency/frequency/spend tiers and a weighted risk alert, with the thresholds,
+patterns, cut points and weights stated below.
 
 These sit beside the RFM table and the rule-based risk score; they never
 change them. Cut points that depend on the data (median, quartiles) are exact
@@ -59,7 +60,7 @@ def rfm_threshold_flags(rfm: DataFrame) -> DataFrame:
 
 
 def rfm_pattern_segments(rfm: DataFrame, tiles: int = 5) -> DataFrame:
-    """Rescore ``R-F-M`` so that 5 is best and name the five settings patterns."""
+    """Rescore ``R-F-M`` so that 5 is best and name the five configured patterns."""
     parts = F.split(F.col("rfm_score"), "-")
     flipped = [(F.lit(tiles + 1) - parts.getItem(i).cast("int")).cast("string") for i in range(3)]
     best = F.concat_ws("-", *flipped)
@@ -70,7 +71,8 @@ def rfm_pattern_segments(rfm: DataFrame, tiles: int = 5) -> DataFrame:
 
 
 def customer_tiers(dim: DataFrame, as_of: dt.datetime = RunParams().as_of) -> DataFrame:
-    """Recency, frequency and spend tiers from the settings' cut points."""
+    """Recency tiers cut at 30/60/90 days, frequency at 1, 2-4 and 5+ orders,
+    spend at the 25th, 50th and 75th percentiles of customers with orders."""
     buyers = dim.where(F.col("total_orders") > 0)
     cuts = _percentile_values(buyers, "total_spent", "customer_unique_id", [0.25, 0.5, 0.75])
     p25, p50, p75 = (F.lit(cuts[f]).cast("double") for f in (0.25, 0.5, 0.75))

@@ -1,7 +1,7 @@
 -- Staged tables and the shared star schema as CTEs over the raw tables
 -- (shop_orders, shop_customers, shop_order_items, shop_products,
 -- category_translation), with as_of = 2024-01-01 00:00:00.
--- Every reference query below is appended to this WITH list.
+-- Each query statement in this folder is appended to this WITH list.
 WITH
 orders_parsed AS (
     SELECT order_id, customer_id, order_status,

@@ -5,6 +5,8 @@ CSV conversion. Each returns a small manifest DataFrame of what it wrote."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +85,23 @@ def derived_checks(name: str):
     return run
 
 
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Run independent table jobs at the same time and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, which
+    keeps the cluster busy while small tables finish. Every task runs to its
+    end; the first failure is then raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]
+
+
 def _manifest(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
@@ -95,24 +114,25 @@ def stage_tables(
     Step counts are gathered with observations while the staging job itself
     runs, not by separate counting queries.
     """
-    sizes, audit = [], []
-    for staged_name, raw_name in staging.STAGED_FROM_RAW.items():
-        if raw_name not in raw:
-            continue
+    def stage_one(staged_name: str, raw_name: str) -> tuple[tuple, list[tuple]]:
         observed: list[tuple[str, Observation]] = []
 
-        def tap(step: str, df: DataFrame, _raw=raw_name, _obs=observed) -> DataFrame:
-            obs = Observation(f"{_raw}:{step}")
-            _obs.append((step, obs))
+        def tap(step: str, df: DataFrame) -> DataFrame:
+            obs = Observation(f"{raw_name}:{step}")
+            observed.append((step, obs))
             return df.observe(obs, F.count(F.lit(1)).alias("rows"))
 
         steps = staging.STEPS[raw_name](raw[raw_name], params, tap)
         out = steps[-1][1].select(*staging.STAGED_COLUMNS[staged_name])
         rows_out = publish(out, staged_root, staged_name, staged_checks(staged_name))
         counts = {step: int(obs.get["rows"]) for step, obs in observed}
-        for no, (step, _) in enumerate(steps, start=1):
-            audit.append((raw_name, step, no, counts[step]))
-        sizes.append((staged_name, counts["read"], rows_out))
+        audit_rows = [(raw_name, step, no, counts[step]) for no, (step, _) in enumerate(steps, start=1)]
+        return (staged_name, counts["read"], rows_out), audit_rows
+
+    present = [(s_name, r_name) for s_name, r_name in staging.STAGED_FROM_RAW.items() if r_name in raw]
+    results = run_concurrently([lambda s=s_name, r=r_name: stage_one(s, r) for s_name, r_name in present])
+    sizes = [size for size, _ in results]
+    audit = [row for _, rows in results for row in rows]
     return sizes, audit
 
 
@@ -133,6 +153,17 @@ def read_staged(spark: SparkSession, staged_root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, staged_root, name) for name in STAGED_TABLES}
 
 
+# Derived tables in dependency order: every table of a level reads only staged
+# tables and tables of earlier levels.
+DERIVED_LEVELS = (
+    ("dim_customers", "dim_products", "dim_date"),
+    (
+        "fct_sales", "fct_order_items", "mart_monthly_sales", "mart_product_sales", "analytics_customer_rfm",
+        "analytics_monthly_revenue", "analytics_customer_risk_scoring", "analytics_product_performance",
+    ),
+)
+
+
 def build_warehouse_tables(model: Model, warehouse_root: str) -> list[tuple[str, int]]:
     """Publish the eleven derived tables in dependency order, each after its checks.
 
@@ -140,13 +171,17 @@ def build_warehouse_tables(model: Model, warehouse_root: str) -> list[tuple[str,
     fixed once and no upstream work is repeated.
     """
     spark = model.stg_orders.sparkSession
-    sizes = []
-    for name in DERIVED_TABLES:
-        df = model.table(name)
-        sizes.append((name, publish(df, warehouse_root, name, derived_checks(name))))
-        if name != "analytics_monthly_revenue":
-            model.__dict__[name] = read_table(spark, warehouse_root, name)
-    return sizes
+    sizes: dict[str, int] = {}
+    for level in DERIVED_LEVELS:
+        # tables of one level are built (surrogate keys numbered) and written side by side
+        def write(name: str) -> int:
+            return publish(model.table(name), warehouse_root, name, derived_checks(name))
+
+        for name, n in zip(level, run_concurrently([lambda name=name: write(name) for name in level])):
+            sizes[name] = n
+            if name != "analytics_monthly_revenue":
+                model.__dict__[name] = read_table(spark, warehouse_root, name)
+    return [(name, sizes[name]) for name in DERIVED_TABLES]
 
 
 def build_warehouse(
@@ -158,14 +193,14 @@ def build_warehouse(
 
 
 def export_tables(spark: SparkSession, warehouse_root: str, export_root: str) -> list[tuple[str, int, int, str]]:
-    rows = []
-    for name in BI_TABLES:
+    def export_one(name: str) -> tuple[str, int, int, str]:
         try:
             n, cols = export_csv(read_table(spark, warehouse_root, name), table_path(export_root, name))
-            rows.append((name, n, cols, "ok"))
+            return name, n, cols, "ok"
         except Exception:  # a failing table is reported and the others still export
-            rows.append((name, 0, 0, "failed"))
-    return rows
+            return name, 0, 0, "failed"
+
+    return run_concurrently([lambda name=name: export_one(name) for name in BI_TABLES])
 
 
 def bi_export(spark: SparkSession, warehouse_root: str, export_root: str) -> DataFrame:

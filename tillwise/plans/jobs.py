@@ -5,8 +5,6 @@ CSV conversion. Each returns a small manifest DataFrame of what it wrote."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import checkpoint, keep_first
 from tillwise.params import RunParams
 from tillwise.plans import dashboard, quality, staging
-from tillwise.plans.model import DERIVED_TABLES, Model
+from tillwise.plans.model import DERIVED_LEVELS, DERIVED_TABLES, Model, run_concurrently
 from tillwise.schemas import TABLE_DDL, table_schema
 from tillwise.sources.raw import RAW_SCHEMAS, read_csv_table, read_raw_tables
 from tillwise.sources.sinks import (
@@ -85,23 +83,6 @@ def derived_checks(name: str):
     return run
 
 
-def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 8) -> list[object]:
-    """Run independent table jobs at the same time and return their results in order.
-
-    Spark schedules jobs submitted from several threads side by side, which
-    keeps the cluster busy while small tables finish. Every task runs to its
-    end; the first failure is then raised.
-    """
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-    errors = [f.exception() for f in futures if f.exception() is not None]
-    if errors:
-        raise errors[0]
-    return [f.result() for f in futures]
-
-
 def _manifest(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
@@ -153,17 +134,6 @@ def read_staged(spark: SparkSession, staged_root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, staged_root, name) for name in STAGED_TABLES}
 
 
-# Derived tables in dependency order: every table of a level reads only staged
-# tables and tables of earlier levels.
-DERIVED_LEVELS = (
-    ("dim_customers", "dim_products", "dim_date"),
-    (
-        "fct_sales", "fct_order_items", "mart_monthly_sales", "mart_product_sales", "analytics_customer_rfm",
-        "analytics_monthly_revenue", "analytics_customer_risk_scoring", "analytics_product_performance",
-    ),
-)
-
-
 def build_warehouse_tables(model: Model, warehouse_root: str) -> list[tuple[str, int]]:
     """Publish the eleven derived tables in dependency order, each after its checks.
 

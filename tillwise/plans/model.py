@@ -8,6 +8,7 @@ surrogate keys) instead of rebuilding them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -31,6 +32,34 @@ DERIVED_TABLES = (
     "analytics_product_performance",
 )
 
+# Derived tables in dependency order: every table of a level reads only staged
+# tables and tables of earlier levels.
+DERIVED_LEVELS = (
+    ("dim_customers", "dim_products", "dim_date"),
+    (
+        "fct_sales", "fct_order_items", "mart_monthly_sales", "mart_product_sales", "analytics_customer_rfm",
+        "analytics_monthly_revenue", "analytics_customer_risk_scoring", "analytics_product_performance",
+    ),
+)
+
+
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Run independent table jobs at the same time and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, which
+    keeps the cluster busy while small tables finish. Every task runs to its
+    end; the first failure is then raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]
+
+
 DERIVED_KEYS = {
     "dim_customers": ("customer_unique_id",),
     "dim_products": ("product_id",),
@@ -221,3 +250,13 @@ class Model:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def prepare(self, levels=DERIVED_LEVELS) -> Model:
+        """Build every derived table now, the tables of one level side by side.
+
+        Building numbers the surrogate keys (each a Spark job); later uses
+        of the tables only read their checkpoints.
+        """
+        for level in levels:
+            run_concurrently([lambda name=name: self.table(name) for name in level])
+        return self

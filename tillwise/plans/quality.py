@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.params import RunParams
 from tillwise.plans import staging
-from tillwise.plans.model import DERIVED_KEYS, DERIVED_TABLES, Model
+from tillwise.plans.model import DERIVED_KEYS, DERIVED_LEVELS, DERIVED_TABLES, Model
 
 MIN_ROWS = {"category_translation": 1}
 DEFAULT_MIN_ROWS = 100
@@ -144,6 +144,7 @@ def constraint_rows(name: str, df: DataFrame) -> list[DataFrame]:
 
 def check_constraints(model: Model) -> DataFrame:
     """NOT NULL and key uniqueness of the eleven derived tables."""
+    model.prepare()
     return union_all([r for name in DERIVED_TABLES for r in constraint_rows(name, model.table(name))])
 
 
@@ -157,7 +158,7 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
 
 def check_foreign_keys(model: Model) -> DataFrame:
     """Orphan rows for each of the nine declared foreign keys."""
-    m = model
+    m = model.prepare()
     fks = [
         ("stg_order_items.order_id", m.stg_order_items, "order_id", m.stg_orders, "order_id"),
         ("stg_order_items.product_id", m.stg_order_items, "product_id", m.stg_products, "product_id"),
@@ -256,7 +257,7 @@ def rejected_rows(raw: dict[str, DataFrame], params: RunParams = RunParams()) ->
 
 def reconcile_revenue(model: Model) -> DataFrame:
     """Revenue totals of tables that must agree, and the one allowed gap (lines vs sales)."""
-    m = model
+    m = model.prepare(DERIVED_LEVELS[:1])
 
     def total(df: DataFrame, col: str) -> DataFrame:
         return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("decimal(18,2)").alias("t"))

@@ -206,13 +206,24 @@ class Model:
     def sales_rows(self) -> DataFrame:
         return warehouse.sales_rows(self.stg_orders, self.stg_order_items, self.stg_customers)
 
+    @cached_property
+    def numbered_sales(self) -> DataFrame:
+        return warehouse.number_sales(self.sales_rows)
+
+    @cached_property
+    def numbered_lines(self) -> DataFrame:
+        return warehouse.number_lines(self.stg_order_items, self.stg_products)
+
     @cached_property
     def fct_sales(self) -> DataFrame:
-        return warehouse.fct_sales(self.sales_rows, self.dim_customers)
+        # the order numbering and the customer numbering are independent jobs
+        numbered, dim = run_concurrently([lambda: self.numbered_sales, lambda: self.dim_customers])
+        return warehouse.fct_sales(numbered, dim)
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return warehouse.fct_order_items(self.stg_order_items, self.dim_products)
+        numbered, dim = run_concurrently([lambda: self.numbered_lines, lambda: self.dim_products])
+        return warehouse.fct_order_items(numbered, dim)
 
     # marts and analytics
     @cached_property

@@ -167,16 +167,37 @@ FCT_SALES_COLUMNS = (
 )
 
 
-def fct_sales(sales: DataFrame, dim: DataFrame) -> DataFrame:
-    """Order fact: ``sales_rows`` with ``customer_sk`` and ``sales_id`` numbered by order."""
-    keyed = sales.join(account_keys(dim), "customer_id").drop("customer_id")
-    numbered = number_rows(keyed, [F.col("order_id").asc()], "sales_id")
-    return numbered.select(*FCT_SALES_COLUMNS)
+def number_sales(sales: DataFrame) -> DataFrame:
+    """``sales_rows`` with ``sales_id`` numbered by order; needs no customer key."""
+    return number_rows(sales, [F.col("order_id").asc()], "sales_id")
 
 
-def fct_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Every staged line of a known product, whatever became of its order."""
-    lines = items.join(products.select("product_id", "product_sk"), "product_id").select(
+def fct_sales(numbered_sales: DataFrame, dim: DataFrame) -> DataFrame:
+    """Order fact: numbered ``sales_rows`` with ``customer_sk``.
+
+    Every order in ``sales_rows`` belongs to a kept account, so the key lookup
+    drops nothing and the numbering can run before it, beside the dimension's.
+    """
+    keyed = numbered_sales.join(account_keys(dim), "customer_id")
+    return keyed.select(*FCT_SALES_COLUMNS)
+
+
+def number_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Staged lines of known products numbered by (order, line number); needs no product key."""
+    known = items.join(products.select("product_id"), "product_id", "left_semi")
+    return number_rows(known, [F.col("order_id").asc(), F.col("order_item_id").asc()], "_line_key")
+
+
+FCT_ORDER_ITEMS_COLUMNS = (
+    "order_item_id", "order_id", "item_sequence", "product_sk", "item_price", "item_freight", "item_total_value",
+)
+
+
+def fct_order_items(numbered_lines: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every staged line of a known product, whatever became of its order, with its product key."""
+    keyed = numbered_lines.join(dim.select("product_id", "product_sk"), "product_id")
+    return keyed.select(
+        F.col("_line_key").alias("order_item_id"),
         "order_id",
         F.col("order_item_id").alias("item_sequence"),
         "product_sk",
@@ -184,5 +205,3 @@ def fct_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
         F.col("freight_value").alias("item_freight"),
         "item_total_value",
     )
-    numbered = number_rows(lines, [F.col("order_id").asc(), F.col("item_sequence").asc()], "order_item_id")
-    return numbered.select("order_item_id", *lines.columns)

@@ -30,31 +30,62 @@ from tokenizers import Tokenizer
 
 from tillwise.operators.storage import scratch_path
 
-_CACHED_WORDS = 2_000_000
-_tokenizers: dict[str, tuple[Tokenizer, dict[str, np.ndarray]]] = {}
+_CACHED_PIECES = 1_000_000
+_CLOSING = ".,;:!?#$%&*"
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
 
 
-def encode_texts(texts: list[str], path: str) -> Iterator[list[int]]:
-    """Token ids of each text, as the tokenizer file at ``path`` gives them for the whole text.
+class TextEncoder:
+    """Encodes whole texts piece by piece, with the ids that the tokenizer gives for the whole.
 
-    The vocabulary must drop spaces and never join what they separate, so a text
-    can be encoded piece by piece. Pieces recur, and a worker keeps the ids of
-    up to ``_CACHED_WORDS`` of them.
+    The tokenizer must drop spaces, ignore the case of letters, and never join
+    letters with the punctuation after them. Then what stands between two spaces
+    is encoded by itself, closing punctuation apart from the word. Pieces recur,
+    and their ids are kept for up to ``_CACHED_PIECES`` of them.
     """
-    if path not in _tokenizers:
-        _tokenizers[path] = (Tokenizer.from_file(path), {})
-    tokenizer, known = _tokenizers[path]
-    if len(known) > _CACHED_WORDS:
-        known.clear()
-    pieces = [t.split(" ") for t in texts]
-    new = [p for p in set(itertools.chain.from_iterable(pieces)) if p not in known]
-    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    for text in pieces:
-        yield list(itertools.chain.from_iterable(map(known.__getitem__, text)))
+
+    def __init__(self, path: str, dtype: str):
+        self.tokenizer, self.dtype = Tokenizer.from_file(path), np.dtype(dtype)
+        probe = "Ab cde, Fgh"
+        apart = [t.id for w in ("ab", "cde", ",", "fgh") for t in self.tokenizer.model.tokenize(w)]
+        if self.tokenizer.encode(probe, add_special_tokens=False).ids != apart:
+            raise ValueError(f"{path} does not encode words one by one")
+        self.known: dict[str, bytes] = {}
+
+    def _add(self, pieces: list[str]) -> None:
+        """Learn the ids of new pieces. ASCII letters need no normalising, so they go to the model directly."""
+        known, model, dtype, slow = self.known, self.tokenizer.model, self.dtype, []
+        for piece in pieces:
+            if piece.isascii() and piece.isalpha():
+                known[piece] = np.array([t.id for t in model.tokenize(piece.lower())], dtype).tobytes()
+            else:
+                slow.append(piece)
+        for piece, found in zip(slow, self.tokenizer.encode_batch_fast(slow, add_special_tokens=False)):
+            known[piece] = np.array(found.ids, dtype).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as they are stored."""
+        known = self.known
+        if len(known) > _CACHED_PIECES:
+            known.clear()
+        pieces = [t.split(" ") for t in texts]
+        new = [p for p in set(itertools.chain.from_iterable(pieces)) if p not in known]
+        split = {p: (w, p[len(w) :]) for p in new if (w := p.rstrip(_CLOSING)) != p and w[-1:].isalpha()}
+        self._add(list({q for p in new for q in split.get(p, (p,)) if q not in known}))
+        known.update((p, known[word] + known[end]) for p, (word, end) in split.items())
+        return [b"".join(map(known.__getitem__, p)) for p in pieces]
+
+
+_encoders: dict[tuple[str, str], TextEncoder] = {}
+
+
+def _encoder(path: str, dtype: str) -> TextEncoder:
+    if (path, dtype) not in _encoders:
+        _encoders[path, dtype] = TextEncoder(path, dtype)
+    return _encoders[path, dtype]
 
 
 def _write_part(folder: str, tokenizer_path: str, end_id: int, dtype: str):
@@ -62,6 +93,7 @@ def _write_part(folder: str, tokenizer_path: str, end_id: int, dtype: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
+        encoder, end = _encoder(tokenizer_path, dtype), np.array([end_id], dtype).tobytes()
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         ids, lengths = [], []
         made = f"{root}/tokens-{part:05d}.{attempt}"
@@ -70,10 +102,9 @@ def _write_part(folder: str, tokenizer_path: str, end_id: int, dtype: str):
                 for start in range(0, batch.num_rows, 500):
                     some = batch.slice(start, 500)
                     ids.append(some.column("doc_id").to_numpy().astype("<i8"))
-                    for tokens in encode_texts(some.column("text").to_pylist(), tokenizer_path):
-                        tokens.append(end_id)
-                        lengths.append(len(tokens))
-                        out.write(np.array(tokens, dtype).tobytes())
+                    for tokens in encoder.encode(some.column("text").to_pylist()):
+                        lengths.append((len(tokens) + len(end)) // len(end))
+                        out.write(tokens + end)
         offsets = np.zeros(len(lengths) + 1, "<u8")
         np.cumsum(lengths, out=offsets[1:])
         for name, values in (("offsets", offsets), ("ids", np.concatenate([*ids, np.zeros(0, "<i8")]))):

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from tillwise.operators.storage import checkpoint
 
 #: Patterns in order of precedence at the same start. Loops are possessive, so
-#: a long run of digits or dots neither backtracks nor exhausts the stack.
+#: a long run of digits or dots neither backtracks nor exhausts the stack. An
+#: address is only tried where a run of its characters starts or a match ended.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "id")
-_MENTION = r"(?:[^\s0-9]*+[0-9]){5}\S*+"
+_MENTION = r"(?<!\S)(?:[^\s0-9]*+[0-9]){5}\S*+"
 _PARTS = "array<struct<start:int,end:int,found:string,first:string,last:string>>"
 _FOUND = "array<struct<start:int,rank:int,end:int,found:string>>"
 

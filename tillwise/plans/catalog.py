@@ -22,6 +22,11 @@ def model(spark: SparkSession, source_dir: str, params: RunParams = RunParams())
     return Model.from_raw(spark, source_dir, params)
 
 
+def keyless_model(spark: SparkSession, source_dir: str) -> Model:
+    """For queries that do not return ``customer_sk``: customers are not numbered."""
+    return Model.from_raw(spark, source_dir, number_customers=False)
+
+
 # staging
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return model(spark, source_dir).stg_orders
@@ -107,15 +112,15 @@ def linked_customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # dashboard
 def kpi_total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_total_customers(model(spark, source_dir).dim_customers)
+    return dashboard.kpi_total_customers(model(spark, source_dir).stg_customers)
 
 
 def kpi_avg_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_avg_risk_score(model(spark, source_dir).analytics_customer_risk_scoring)
+    return dashboard.kpi_avg_risk_score(keyless_model(spark, source_dir).analytics_customer_risk_scoring)
 
 
 def kpi_critical_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_critical_customers(model(spark, source_dir).analytics_customer_risk_scoring)
+    return dashboard.kpi_critical_customers(keyless_model(spark, source_dir).analytics_customer_risk_scoring)
 
 
 def kpi_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,29 +132,29 @@ def kpi_avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.segment_distribution(model(spark, source_dir).analytics_customer_rfm)
+    return dashboard.segment_distribution(keyless_model(spark, source_dir).analytics_customer_rfm)
 
 
 def risk_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.risk_histogram(model(spark, source_dir).analytics_customer_risk_scoring)
+    return dashboard.risk_histogram(keyless_model(spark, source_dir).analytics_customer_risk_scoring)
 
 
 def risk_category_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.risk_category_breakdown(model(spark, source_dir).analytics_customer_risk_scoring)
+    return dashboard.risk_category_breakdown(keyless_model(spark, source_dir).analytics_customer_risk_scoring)
 
 
 def risk_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
+    m = keyless_model(spark, source_dir)
     return dashboard.risk_detail(m.analytics_customer_risk_scoring, m.dim_customers)
 
 
 def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
+    m = keyless_model(spark, source_dir)
     return dashboard.segment_performance(m.analytics_customer_rfm, m.analytics_customer_risk_scoring)
 
 
 def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.segment_revenue_share(model(spark, source_dir).analytics_customer_rfm)
+    return dashboard.segment_revenue_share(keyless_model(spark, source_dir).analytics_customer_rfm)
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,7 +162,7 @@ def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_customers(model(spark, source_dir).analytics_customer_risk_scoring)
+    return dashboard.top_customers(keyless_model(spark, source_dir).analytics_customer_risk_scoring)
 
 
 def current_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,20 +180,20 @@ def customer_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # settings-file scoring rules
 def rfm_threshold_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return settings_rules.rfm_threshold_flags(model(spark, source_dir).analytics_customer_rfm)
+    return settings_rules.rfm_threshold_flags(keyless_model(spark, source_dir).analytics_customer_rfm)
 
 
 def rfm_pattern_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return settings_rules.rfm_pattern_segments(model(spark, source_dir).analytics_customer_rfm)
+    return settings_rules.rfm_pattern_segments(keyless_model(spark, source_dir).analytics_customer_rfm)
 
 
 def customer_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
+    m = keyless_model(spark, source_dir)
     return settings_rules.customer_tiers(m.dim_customers, m.params.as_of)
 
 
 def weighted_risk_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
+    m = keyless_model(spark, source_dir)
     return settings_rules.weighted_risk_alerts(settings_rules.customer_tiers(m.dim_customers, m.params.as_of))
 
 
@@ -238,7 +243,7 @@ def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # further analyses
 def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
+    m = keyless_model(spark, source_dir)
     return insights.delivery_performance_by_state(m.sales_rows, m.dim_customers, m.stg_orders)
 
 
@@ -257,7 +262,7 @@ def seller_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
+    m = keyless_model(spark, source_dir)
     return insights.customer_cohort_retention(m.dim_customers, m.stg_orders)
 
 
@@ -266,7 +271,7 @@ def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> Dat
 
 
 def approx_spend_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.approx_spend_percentiles(model(spark, source_dir).dim_customers)
+    return insights.approx_spend_percentiles(keyless_model(spark, source_dir).dim_customers)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from tillwise.params import RISK_CATEGORIES
 MONEY = "decimal(18,2)"
 
 
-def kpi_total_customers(dim: DataFrame) -> DataFrame:
-    """Number of customers (``customer_sk`` is unique by construction)."""
-    return dim.agg(F.count("customer_sk").cast("long").alias("total_customers"))
+def kpi_total_customers(customers: DataFrame) -> DataFrame:
+    """Number of customers; staged customers and their dimension have one row per person."""
+    return customers.agg(F.count("customer_unique_id").cast("long").alias("total_customers"))
 
 
 def kpi_avg_risk_score(risk: DataFrame) -> DataFrame:

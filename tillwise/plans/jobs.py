@@ -5,6 +5,7 @@ CSV conversion. Each returns a small manifest DataFrame of what it wrote."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from tillwise.sources.sinks import (
     table_path,
 )
 
+LOG = logging.getLogger(__name__)
+
 STAGED_TABLES = tuple(staging.STAGED_FROM_RAW)
 BI_TABLES = (
     "analytics_customer_rfm",
@@ -168,6 +171,7 @@ def export_tables(spark: SparkSession, warehouse_root: str, export_root: str) ->
             n, cols = export_csv(read_table(spark, warehouse_root, name), table_path(export_root, name))
             return name, n, cols, "ok"
         except Exception:  # a failing table is reported and the others still export
+            LOG.exception("export of %s failed", name)
             return name, 0, 0, "failed"
 
     return run_concurrently([lambda name=name: export_one(name) for name in BI_TABLES])
@@ -184,7 +188,7 @@ def bi_export(spark: SparkSession, warehouse_root: str, export_root: str) -> Dat
 
 def read_export(spark: SparkSession, export_root: str, name: str) -> DataFrame:
     """Read an exported table back with its warehouse types."""
-    return read_csv_table(spark, table_path(export_root, name), table_schema(name))
+    return read_csv_table(spark, table_path(export_root, name), table_schema(name), multi_line=True)
 
 
 def run_etl(spark: SparkSession, raw_dir: str, root: str, params: RunParams = RunParams()) -> DataFrame:
@@ -328,14 +332,15 @@ def convert_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str) -> DataF
         src = f"{csv_dir.rstrip('/')}/{name}"
         try:
             try:
-                df = read_csv_table(spark, src, RAW_SCHEMAS.get(name))
+                df = read_csv_table(spark, src, RAW_SCHEMAS.get(name), multi_line=True)
             except Exception:
-                df = read_csv_table(spark, src + ".csv", RAW_SCHEMAS.get(name))
+                df = read_csv_table(spark, src + ".csv", RAW_SCHEMAS.get(name), multi_line=True)
             counted = Observation(f"convert:{name}")
             df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
                 table_path(out_dir, name)
             )
             rows.append((name, int(counted.get["rows"]), len(df.columns), "ok"))
         except Exception:  # a failing dataset is reported and the others still convert
+            LOG.exception("conversion of %s failed", name)
             rows.append((name, 0, 0, "failed"))
     return _manifest(spark, rows, "dataset string, row_count bigint, column_count int, status string")

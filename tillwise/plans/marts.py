@@ -10,14 +10,12 @@ from tillwise.functions import mean_money, year_month_of_key
 MONEY = "decimal(18,2)"
 
 
-def monthly_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_sales(sales: DataFrame) -> DataFrame:
     """Delivered orders per purchase month: revenue, order count and mean order value.
 
     Months without a delivered order have no row. Presented ascending by month.
     """
-    delivered = sales.where(F.col("is_delivered") == 1).join(
-        calendar.select(F.col("date_sk").alias("order_date_sk")), "order_date_sk"
-    )
+    delivered = sales.where((F.col("is_delivered") == 1) & F.col("order_date_sk").isNotNull())
     monthly = delivered.groupBy(year_month_of_key(F.col("order_date_sk")).alias("year_month")).agg(
         F.sum("total_order_value").cast(MONEY).alias("total_revenue"),
         F.count("order_id").alias("total_orders"),  # order_id is the fact's key, so this is distinct

@@ -140,16 +140,23 @@ class Model:
     """Staged inputs plus every derived table of one run, built on demand."""
 
     def __init__(
-        self, staged: Mapping[str, DataFrame], params: RunParams = RunParams(), raw: Mapping | None = None
+        self,
+        staged: Mapping[str, DataFrame],
+        params: RunParams = RunParams(),
+        raw: Mapping | None = None,
+        number_customers: bool = True,
     ):
+        self.number_customers = number_customers
         self.staged = staged
         self.params = params
         self.raw = raw or {}
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, source_dir: str, params: RunParams = RunParams()) -> Model:
+    def from_raw(
+        cls, spark: SparkSession, source_dir: str, params: RunParams = RunParams(), number_customers: bool = True
+    ) -> Model:
         raw = lazy_raw(spark, source_dir)
-        return cls(lazy_staged(raw, params), params, raw)
+        return cls(lazy_staged(raw, params), params, raw, number_customers)
 
     @classmethod
     def from_raw_frames(cls, raw: Mapping[str, DataFrame], params: RunParams = RunParams()) -> Model:
@@ -184,7 +191,9 @@ class Model:
     # dimensions and facts
     @cached_property
     def activity(self) -> DataFrame:
-        return warehouse.customer_activity(self.stg_customers, self.stg_orders, self.stg_order_items, self.params)
+        return warehouse.customer_activity(
+            self.stg_customers, self.stg_orders, self.stg_order_items, self.params, self.number_customers
+        )
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -228,7 +237,7 @@ class Model:
     # marts and analytics
     @cached_property
     def mart_monthly_sales(self) -> DataFrame:
-        return marts.monthly_sales(self.sales_rows, self.dim_date)
+        return marts.monthly_sales(self.sales_rows)
 
     @property
     def analytics_monthly_revenue(self) -> DataFrame:

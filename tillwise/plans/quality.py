@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions import to_money
 from tillwise.params import RunParams
 from tillwise.plans import staging
 from tillwise.plans.model import DERIVED_KEYS, DERIVED_LEVELS, DERIVED_TABLES, Model
@@ -69,10 +70,10 @@ def check_table_rules(raw: dict[str, DataFrame], params: RunParams = RunParams()
         elif table == "shop_customers":
             parts.append(_rule(table, "unique_customer_id", count_repeated(df, ["customer_unique_id"], "violations")))
         elif table == "shop_order_items":
-            price = F.col("price").cast("double")
-            freight = F.col("freight_value").cast("double")
-            bad_price = price.isNull() | F.isnan(price) | (price < 0.01)
-            bad_freight = freight.isNull() | F.isnan(freight) | (freight < 0)
+            price = to_money(F.col("price").cast("double"))  # in whole cents, as staging keeps it
+            freight = to_money(F.col("freight_value").cast("double"))
+            bad_price = price.isNull() | (price < 0.01)
+            bad_freight = freight.isNull() | (freight < 0)
             parts.append(_rule(table, "min_price", df.agg(F.count_if(bad_price).alias("violations"))))
             parts.append(_rule(table, "freight_non_negative", df.agg(F.count_if(bad_freight).alias("violations"))))
         elif table == "shop_products":

@@ -52,9 +52,14 @@ def account_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def customer_activity(customers: DataFrame, orders: DataFrame, items: DataFrame, params: RunParams) -> DataFrame:
+def customer_activity(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, params: RunParams, numbered: bool = True
+) -> DataFrame:
     """Every staged person with the activity of their kept account and ``customer_sk``.
 
+    Without ``numbered`` the key is the person's id, which identifies and orders
+    customers alike and saves sorting them all when the key is not returned.
+
     Carries ``last_ts`` and ``lines_spent`` beyond the dimension's columns for
     the customer analytics built on it.
     """
@@ -75,6 +80,8 @@ def customer_activity(customers: DataFrame, orders: DataFrame, items: DataFrame,
         "last_ts",
         "lines_spent",
     )
+    if not numbered:
+        return dim.withColumn("customer_sk", F.col("customer_unique_id"))
     return number_rows(dim, [F.col("customer_unique_id").asc()], "customer_sk")
 
 

@@ -7,6 +7,8 @@ by name, with header case and surrounding spaces ignored, never by position.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -140,11 +142,25 @@ def read_csv_tables(
     return out
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a CSV dataset, those with the same first line together."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in first.orderBy("file_path").collect():  # a row per file, which the driver lists anyway
+        groups.setdefault(row.header, []).append(unquote(row.file_path))
+    return list(groups.values())
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a headered CSV dataset (a file or a folder of part files).
 
-    Every field is read as text and then converted by column name, so column
-    order in the file does not matter. Doubled quotes inside quoted fields are
+    Every field is read as text and then converted by column name. Each file is
+    bound by its own header, so files may order their columns differently. With
+    ``multi_line`` quoted values may hold line breaks, and a file is then read
+    by one task. Doubled quotes inside quoted fields are
     unescaped and surrounding spaces inside values are kept. Unparseable values become NULL instead of failing the read.
     Columns the schema does not name pass through as text.
     """
@@ -152,13 +168,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         # An unquoted empty field is NULL and a quoted one ("") is empty text:
         # a null marker that cannot occur in text keeps the two apart.
         .option("nullValue", "\u0000")
     )
-    df = normalize_columns(reader.csv(path))
+    parts = [normalize_columns(reader.csv(files)) for files in files_by_header(spark, path)]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else normalize_columns(reader.csv(path))
     if schema is None:
         return df
     typed = [

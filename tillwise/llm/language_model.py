@@ -143,7 +143,7 @@ def new_model(counts: Counts) -> dict[str, np.ndarray]:
 
 def _add_rows(size: int, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sum of the values that belong to each row."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.int16), kind="stable")  # short integers sort in linear time
     rows = rows[order]
     heads = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
     out = np.zeros((size, values.shape[1]), np.float32)
@@ -219,14 +219,17 @@ def outcome_log10(model: dict[str, np.ndarray], outcomes: np.ndarray, before: np
     """Normalised log10 probability of each outcome after its context."""
     out = np.zeros(len(outcomes))
     table = np.einsum("vd,kd->kvd", model["context"], model["weight"])
-    for at in range(0, len(outcomes), 2048):
-        real, context = outcomes[at : at + 2048], before[at : at + 2048]
-        ahead = sum(table[k][context[:, k]] for k in range(CONTEXT))
-        scores = ahead @ model["target"].T
-        scores += model["bias"][:, 0]
-        scores -= scores.max(1, keepdims=True)
+    target = np.concatenate([model["target"], model["bias"]], 1).T.copy()
+    ones = np.ones(len(model["target"]), np.float32)
+    for at in range(0, len(outcomes), 1024):
+        real, context = outcomes[at : at + 1024], before[at : at + 1024]
+        ahead = np.ones((len(real), WIDTH + 1), np.float32)
+        ahead[:, :WIDTH] = sum(table[k][context[:, k]] for k in range(CONTEXT))
+        scores = ahead @ target
+        if scores.max() > 60:  # single precision ends at e to the 88
+            scores -= scores.max(1, keepdims=True)
         own = scores[np.arange(len(real)), real].astype(np.float64)
-        out[at : at + 2048] = own - np.log(np.exp(scores, out=scores).sum(1, dtype=np.float64))
+        out[at : at + 1024] = own - np.log((np.exp(scores, out=scores) @ ones).astype(np.float64))
     return out / np.log(10)
 
 

@@ -130,25 +130,21 @@ def _contexts(outcomes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def new_model(counts: Counts) -> dict[str, np.ndarray]:
-    """Random small vectors; the biases make it a unigram model at first."""
+    """Random small vectors; the biases, last in each target, make it a unigram model at first."""
     draw = np.random.default_rng(7)
     share = (counts.outcome_counts + 0.5) / (counts.outcome_counts.sum() + 0.5 * len(counts.outcome_counts))
     return {
         "context": draw.normal(0, 0.3, (FREQUENT + CLASSES + 1, WIDTH)).astype(np.float32),
         "weight": np.full((CONTEXT, WIDTH), 1 / CONTEXT, np.float32),
-        "target": draw.normal(0, 0.1, (FREQUENT + CLASSES, WIDTH)).astype(np.float32),
-        "bias": np.log(share).astype(np.float32)[:, None],
+        "target": np.column_stack([draw.normal(0, 0.1, (FREQUENT + CLASSES, WIDTH)), np.log(share)]).astype(np.float32),
     }
 
 
 def _add_rows(size: int, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sum of the values that belong to each row."""
-    order = np.argsort(rows.astype(np.int16), kind="stable")  # short integers sort in linear time
-    rows = rows[order]
-    heads = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-    out = np.zeros((size, values.shape[1]), np.float32)
-    out[rows[heads]] = np.add.reduceat(values[order], heads)
-    return out
+    width = values.shape[1]
+    cells = (rows[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), size * width).reshape(size, width).astype(np.float32)
 
 
 def train_replica(model: dict[str, np.ndarray], batches: Iterator[tuple[np.ndarray, np.ndarray]], noise: np.ndarray, rate: float, seed: int) -> int:
@@ -166,17 +162,15 @@ def train_replica(model: dict[str, np.ndarray], batches: Iterator[tuple[np.ndarr
         for at in range(0, len(outcomes), 1024):
             real, context = outcomes[at : at + 1024], before[at : at + 1024]
             false = np.minimum(np.searchsorted(chances, draw.random(NOISE)), len(noise) - 1)
-            vectors = model["context"][context]
-            ahead = np.einsum("bkd,kd->bd", vectors, model["weight"])
-            score = (ahead * model["target"][real]).sum(1) + model["bias"][real, 0] - log_noise[real]
-            others = ahead @ model["target"][false].T + model["bias"][false, 0] - log_noise[false]
-            up = -1 / (1 + np.exp(np.clip(score, -30, 30)))
-            down = 1 / (1 + np.exp(-np.clip(others, -30, 30)))
-            slope = up[:, None] * model["target"][real] + down @ model["target"][false]
-            rows = np.concatenate([real, false])
+            vectors = model["context"].take(context, 0)
+            ahead = np.ones((len(real), WIDTH + 1), np.float32)
+            ahead[:, :WIDTH] = np.einsum("bkd,kd->bd", vectors, model["weight"])
+            own, others = model["target"].take(real, 0), model["target"][false]
+            up = -1 / (1 + np.exp(np.clip(np.einsum("bd,bd->b", ahead, own) - log_noise[real], -30, 30)))
+            down = 1 / (1 + np.exp(-np.clip(ahead @ others.T - log_noise[false], -30, 30)))
+            slope = (up[:, None] * own + down @ others)[:, :WIDTH]
             steps = {
-                "target": _add_rows(len(noise), rows, np.concatenate([up[:, None] * ahead, down.T @ ahead])),
-                "bias": _add_rows(len(noise), rows, np.concatenate([up, down.sum(0)])[:, None]),
+                "target": _add_rows(len(noise), np.concatenate([real, false]), np.concatenate([up[:, None] * ahead, down.T @ ahead])),
                 "weight": np.einsum("bkd,bd->kd", vectors, slope),
                 "context": _add_rows(len(noise) + 1, context.ravel(), (slope[:, None, :] * model["weight"]).reshape(-1, WIDTH)),
             }
@@ -219,17 +213,17 @@ def outcome_log10(model: dict[str, np.ndarray], outcomes: np.ndarray, before: np
     """Normalised log10 probability of each outcome after its context."""
     out = np.zeros(len(outcomes))
     table = np.einsum("vd,kd->kvd", model["context"], model["weight"])
-    target = np.concatenate([model["target"], model["bias"]], 1).T.copy()
+    target = model["target"].T.copy()
     ones = np.ones(len(model["target"]), np.float32)
-    for at in range(0, len(outcomes), 1024):
-        real, context = outcomes[at : at + 1024], before[at : at + 1024]
+    for at in range(0, len(outcomes), 512):
+        real, context = outcomes[at : at + 512], before[at : at + 512]
         ahead = np.ones((len(real), WIDTH + 1), np.float32)
-        ahead[:, :WIDTH] = sum(table[k][context[:, k]] for k in range(CONTEXT))
+        ahead[:, :WIDTH] = sum(table[k].take(context[:, k], 0) for k in range(CONTEXT))
         scores = ahead @ target
         if scores.max() > 60:  # single precision ends at e to the 88
             scores -= scores.max(1, keepdims=True)
         own = scores[np.arange(len(real)), real].astype(np.float64)
-        out[at : at + 1024] = own - np.log((np.exp(scores, out=scores) @ ones).astype(np.float64))
+        out[at : at + 512] = own - np.log((np.exp(scores, out=scores) @ ones).astype(np.float64))
     return out / np.log(10)
 
 

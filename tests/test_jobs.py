@@ -12,7 +12,7 @@ from tests.helpers import rows
 from tillwise.plans import catalog, jobs
 from tillwise.plans.model import DERIVED_TABLES
 from tillwise.sources.raw import RAW_TABLES, read_raw_table
-from tillwise.sources.sinks import PublishError, publish, read_table
+from tillwise.sources.sinks import PublishError, export_csv, publish, read_table
 
 
 def fresh(scratch, name):
@@ -170,3 +170,24 @@ def test_constraint_counts(spark):
     )
     got = {r.check: r.violations for r in union_all(constraint_rows("fct_order_items", df)).collect()}
     assert got == {"key_unique": 1, "key_not_null": 1, "not_null": 1}
+
+
+def test_negative_measure_fails_the_product_query(spark, data_dir, scratch):
+    folder = fresh(scratch, "negative")
+    products = read_raw_table(spark, str(data_dir / "sf0.001"), "shop_products")
+    products.withColumn("product_weight_g", F.lit("-5")).write.parquet(f"{folder}/shop_products.parquet")
+    with pytest.raises(PublishError):
+        catalog.stg_products(spark, folder)
+
+
+def test_command_runs_on_csv_exports(etl, spark, data_dir, scratch):
+    from tillwise.__main__ import main
+
+    folder, root = fresh(scratch, "csv-run"), fresh(scratch, "csv-etl")
+    for name in RAW_TABLES:
+        export_csv(read_raw_table(spark, str(data_dir / "sf0.001"), name), f"{folder}/{name}.csv")
+    assert main(["run_etl", folder, root, "--format", "csv"]) == 0
+    for name in ("dim_customers", "fct_order_items", "mart_monthly_sales"):
+        got, want = (read_table(spark, f"{r}/warehouse", name).collect() for r in (root, etl[0]))
+        assert rows(got) == rows(want), name
+    assert main(["run_etl", f"{folder}/nothing-here", root, "--format", "csv"]) == 1

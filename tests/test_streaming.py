@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from tillwise.plans import catalog, jobs, staging
-from tillwise.sources.raw import read_raw_table
+from tillwise.plans.model import DERIVED_TABLES
+from tillwise.sources.raw import RAW_TABLES, read_raw_table
 from tillwise.sources.sinks import read_table
-from tillwise.streaming.staged import ORDER_ITEMS, ORDERS, latest_table, stream_daily_orders, stream_stage
+from tillwise.streaming.staged import ORDER_ITEMS, ORDERS, compact, latest_table, stream_daily_orders, stream_stage
 
 
 def test_order_stream_with_restarts_equals_staging(spark, data_dir, scratch):
@@ -23,10 +24,14 @@ def test_order_stream_with_restarts_equals_staging(spark, data_dir, scratch):
     ordered = raw.orderBy("ingested_at").collect()
     third = len(ordered) // 3
     # Arrivals in export order over three runs of the job; the stream stops after each.
+    table = f"{root}/stg"
     for run, chunk in enumerate([ordered[:third], ordered[third : 2 * third], ordered[2 * third :], ordered[:third]]):
         spark.createDataFrame(chunk, raw.schema).repartition(2).write.parquet(f"{src}/run={run}")
-        stream_stage(spark, ORDERS, src, f"{root}/stg", f"{root}/ckpt", max_files_per_trigger=1)
-    got = latest_table(spark, f"{root}/stg").select(*staging.ORDER_COLUMNS)
+        stream_stage(spark, ORDERS, src, table, f"{root}/ckpt", max_files_per_trigger=1)
+        if run == 1:
+            compact(spark, ORDERS, table, f"{root}/compacted")
+            table = f"{root}/compacted"
+    got = latest_table(spark, ORDERS, table).select(*staging.ORDER_COLUMNS)
     assert rows(got.collect()) == rows(catalog.stg_orders(spark, sf).collect())
 
 
@@ -40,7 +45,7 @@ def test_item_stream_keeps_first_valid_price(spark, data_dir, scratch):
     for run, chunk in enumerate([ordered[:half], ordered[half:]]):
         spark.createDataFrame(chunk, raw.schema).write.parquet(f"{src}/run={run}")
         stream_stage(spark, ORDER_ITEMS, src, f"{root}/stg", f"{root}/ckpt")
-    got = latest_table(spark, f"{root}/stg").select(*staging.ITEM_COLUMNS)
+    got = latest_table(spark, ORDER_ITEMS, f"{root}/stg").select(*staging.ITEM_COLUMNS)
     assert rows(got.collect()) == rows(catalog.stg_order_items(spark, sf).collect())
 
 
@@ -59,14 +64,20 @@ def test_daily_counts_follow_staged_orders(spark, data_dir, scratch):
     assert rows(daily.collect()) == rows(want.collect())
 
 
-def test_incremental_refresh_equals_full_rebuild(spark, data_dir, scratch):
+def test_incremental_refreshes_equal_full_rebuild(spark, data_dir, scratch):
     sf = str(data_dir / "sf0.001")
-    root = tempfile.mkdtemp(dir=scratch)
-    manifest = jobs.incremental_refresh(spark, sf, root, dt.datetime(2022, 6, 1))
+    source, root, full = (tempfile.mkdtemp(dir=scratch) for _ in range(3))
+    for name in RAW_TABLES:
+        df = read_raw_table(spark, sf, name)
+        if name == "shop_orders":  # some lines lack their export time
+            df = df.withColumn("ingested_at", F.when(F.col("src_line") % 50 != 0, F.col("ingested_at")))
+        df.write.parquet(f"{source}/{name}.parquet")
+    for until in (dt.datetime(2022, 1, 1), dt.datetime(2022, 9, 1), None, None):
+        manifest = jobs.incremental_refresh(spark, source, root, until)
     counts = {r.table_name: r.row_count for r in manifest.collect()}
-    for name in ("stg_orders", "stg_order_items", "dim_customers", "fct_sales", "analytics_customer_rfm"):
-        sub = "staged/run=2" if name.startswith("stg") else "warehouse/run=2"
-        got = read_table(spark, f"{root}/{sub}", name)
-        want = getattr(catalog, name)(spark, sf)
-        assert rows(got.collect()) == rows(want.collect()), name
-        assert counts[name] == want.count()
+    jobs.run_etl(spark, source, full)
+    for name in (*jobs.STAGED_TABLES, *DERIVED_TABLES):
+        sub = "staged" if name in jobs.STAGED_TABLES else "warehouse"
+        got, want = (rows(read_table(spark, f"{r}/{sub}", name).collect()) for r in (root, full))
+        assert got == want, name
+        assert counts[name] == len(want)

@@ -14,6 +14,7 @@ from tillwise.params import RunParams
 from tillwise.plans import customers, dashboard, insights, jobs, learning, quality, settings_rules, staging
 from tillwise.plans.model import Model
 from tillwise.sources.raw import read_raw_table
+from tillwise.sources.sinks import read_table
 from tillwise.streaming.staged import ORDER_ITEMS, ORDERS, latest_table, stream_stage
 from tillwise.streaming.staged import stream_daily_orders as streaming_daily
 
@@ -27,6 +28,11 @@ def keyless_model(spark: SparkSession, source_dir: str) -> Model:
     return Model.from_raw(spark, source_dir, number_customers=False)
 
 
+def staged_model(spark: SparkSession, source_dir: str) -> Model:
+    """For checks that read the staged tables many times: each is cleaned and written once."""
+    return jobs.stage_once(model(spark, source_dir), scratch_path(spark, "staged"))
+
+
 # staging
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return model(spark, source_dir).stg_orders
@@ -41,7 +47,10 @@ def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).stg_products
+    """Staged products; a negative measure or a repeated product stops the job."""
+    root = scratch_path(spark, "staged")
+    jobs.stage_tables({"shop_products": read_raw_table(spark, source_dir, "shop_products")}, root)
+    return read_table(spark, root, "stg_products")
 
 
 def stg_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,8 +220,10 @@ def check_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
-    return staging.step_counts(m.raw, m.params)
+    """Rows after each cleaning step, counted while the staging job runs."""
+    root = scratch_path(spark, "staged")
+    jobs.load_staging(spark, source_dir, root)
+    return read_table(spark, root, "stg_row_count_audit")
 
 
 def check_table_rules(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,24 +232,25 @@ def check_table_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_constraints(model(spark, source_dir))
+    return quality.check_constraints(staged_model(spark, source_dir))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_foreign_keys(model(spark, source_dir))
+    return quality.check_foreign_keys(staged_model(spark, source_dir))
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.data_quality_report(model(spark, source_dir))
+    report = quality.data_quality_report(staged_model(spark, source_dir))
+    return jobs.write_report(report, scratch_path(spark, "reports"), "data_quality_report")
 
 
 def rejected_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model(spark, source_dir)
-    return quality.rejected_rows(m.raw, m.params)
+    return jobs.write_report(quality.rejected_rows(m.raw, m.params), scratch_path(spark, "reports"), "rejected_rows_report")
 
 
 def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.reconcile_revenue(model(spark, source_dir))
+    return quality.reconcile_revenue(staged_model(spark, source_dir))
 
 
 # further analyses
@@ -336,12 +348,15 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.dashboard_refresh(spark, staged_root, scratch_path(spark, "dashboard"))
 
 
-# Split point of the two-run incremental refresh.
+# Export time that the first of two refreshes reaches.
 INCREMENTAL_CUTOFF = dt.datetime(2023, 1, 1)
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.incremental_refresh(spark, source_dir, scratch_path(spark, "incremental"), INCREMENTAL_CUTOFF)
+    """Tables after a refresh up to the cutoff and one that adds the later lines."""
+    root = scratch_path(spark, "incremental")
+    jobs.incremental_refresh(spark, source_dir, root, INCREMENTAL_CUTOFF)
+    return jobs.incremental_refresh(spark, source_dir, root)
 
 
 def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,7 +374,7 @@ def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-orders")
     stream_stage(spark, ORDERS, source_dir, f"{root}/stg_orders", f"{root}/_checkpoint", file_glob="shop_orders.parquet")
-    return latest_table(spark, f"{root}/stg_orders").select(*staging.ORDER_COLUMNS)
+    return latest_table(spark, ORDERS, f"{root}/stg_orders").select(*staging.ORDER_COLUMNS)
 
 
 def stream_stage_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -368,7 +383,7 @@ def stream_stage_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, ORDER_ITEMS, source_dir, f"{root}/stg_order_items", f"{root}/_checkpoint",
         file_glob="shop_order_items.parquet",
     )
-    return latest_table(spark, f"{root}/stg_order_items").select(*staging.ITEM_COLUMNS)
+    return latest_table(spark, ORDER_ITEMS, f"{root}/stg_order_items").select(*staging.ITEM_COLUMNS)
 
 
 def stream_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:

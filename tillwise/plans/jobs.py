@@ -7,15 +7,16 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import checkpoint, keep_first
+from tillwise.operators import keep_first
 from tillwise.params import RunParams
 from tillwise.plans import dashboard, quality, staging
 from tillwise.plans.model import DERIVED_LEVELS, DERIVED_TABLES, Model, run_concurrently
 from tillwise.schemas import TABLE_DDL, table_schema
-from tillwise.sources.raw import RAW_SCHEMAS, read_csv_table, read_raw_tables
+from tillwise.sources.raw import RAW_SCHEMAS, read_csv_table, read_exports, read_raw_tables
 from tillwise.sources.sinks import (
     PublishError,
     export_csv,
@@ -120,13 +121,15 @@ def stage_tables(
     return sizes, audit
 
 
-def load_staging(spark: SparkSession, raw_dir: str, staged_root: str, params: RunParams = RunParams()) -> DataFrame:
+def load_staging(
+    spark: SparkSession, raw_dir: str, staged_root: str, params: RunParams = RunParams(), file_format: str = "parquet"
+) -> DataFrame:
     """Read the raw tables, clean each, overwrite the staged tables; report their sizes.
 
     A missing raw table is skipped; a failed check stops the job. The per-step
     row counts are written beside the staged tables as ``stg_row_count_audit``.
     """
-    raw = read_raw_tables(spark, raw_dir)
+    raw = read_exports(spark, raw_dir, file_format)
     sizes, audit = stage_tables(raw, staged_root, params)
     audit_df = _manifest(spark, audit, "table_name string, step string, step_no int, row_count bigint")
     audit_df.write.mode("overwrite").parquet(table_path(staged_root, "stg_row_count_audit"))
@@ -191,14 +194,17 @@ def read_export(spark: SparkSession, export_root: str, name: str) -> DataFrame:
     return read_csv_table(spark, table_path(export_root, name), table_schema(name), multi_line=True)
 
 
-def run_etl(spark: SparkSession, raw_dir: str, root: str, params: RunParams = RunParams()) -> DataFrame:
+def run_etl(
+    spark: SparkSession, raw_dir: str, root: str, params: RunParams = RunParams(), file_format: str = "parquet"
+) -> DataFrame:
     """Raw exports to staged tables, warehouse and BI exports with one ``as_of``.
 
     Writes under ``root``: ``staged/``, ``warehouse/`` and ``exports/``. Any
-    failed check raises and no later stage runs.
+    failed check raises and no later stage runs. ``file_format="csv"`` reads
+    ``<table>.csv`` exports instead of Parquet.
     """
     staged_root, warehouse_root, export_root = (table_path(root, p) for p in ("staged", "warehouse", "exports"))
-    raw = read_raw_tables(spark, raw_dir)
+    raw = read_exports(spark, raw_dir, file_format)
     sizes, _ = stage_tables(raw, staged_root, params)
     rows = [("staging", name, out) for name, _, out in sizes]
     model = Model.from_staged(read_staged(spark, staged_root), params)
@@ -247,59 +253,87 @@ def dashboard_refresh(
     )
 
 
-# Staging state kept for merges: the deduplicated lines with their source position.
+# Tables merged from new lines; the kept lines are stored with their source position.
 MERGE_KEYS = {"stg_orders": ("order_id",), "stg_order_items": ("order_id", "order_item_id")}
 
 
+def last_refresh(spark: SparkSession, root: str) -> tuple[int, dt.datetime | None]:
+    """Number of the last finished refresh under ``root`` and the export time it reached; (0, None) before the first."""
+    try:
+        done = spark.read.parquet(table_path(root, "refreshes"))
+    except AnalysisException:
+        return 0, None
+    row = done.agg(F.max(F.struct("run", "reached")).alias("last")).first()
+    return (row["last"]["run"], row["last"]["reached"]) if row["last"] else (0, None)
+
+
+def newest_export(raw: dict[str, DataFrame]) -> dt.datetime:
+    """The first moment after every exported order and order line."""
+    newest = quality.union_all([raw[staging.STAGED_FROM_RAW[t]].select("ingested_at") for t in MERGE_KEYS if staging.STAGED_FROM_RAW[t] in raw])
+    last = newest.agg(F.max("ingested_at").alias("last")).first()["last"]
+    return (last or dt.datetime(1970, 1, 1)) + dt.timedelta(microseconds=1)
+
+
 def incremental_refresh(
-    spark: SparkSession,
-    raw_dir: str,
-    root: str,
-    cutoff: dt.datetime,
-    params: RunParams = RunParams(),
-    run: int = 2,
+    spark: SparkSession, raw_dir: str, root: str, until: dt.datetime | None = None, params: RunParams = RunParams()
 ) -> DataFrame:
-    """Two-run refresh that must equal one full rebuild.
-
-    Run 1 stages order and line exports with ``ingested_at < cutoff`` (all
-    customer, product and translation lines) and builds the warehouse. Run 2
-    cleans only lines exported since the cutoff, merges them into the staged
-    state by key (the valid line with the lowest source position wins, so a
-    late line can still replace a kept one), and rebuilds the derived tables.
-    Each run writes its own state version, so rerunning a run changes nothing.
-    Returns table sizes after the last run.
+    """Bring the tables under ``root`` up to the lines exported before ``until`` (default: all).
+
+    Only orders and order lines exported since the last refresh are cleaned;
+    they are merged by key into the lines kept so far, where the valid line
+    with the lowest source position wins even if it comes late. The other
+    staged tables and the derived ones are rebuilt from them, so they equal a
+    full rebuild. Lines without an export time take part in every refresh,
+    which changes nothing once they are merged.
+
+    Kept lines lie in two folders that take turns, and a refresh counts once
+    ``refreshes`` names it: one that broke off is simply run again. Repeating
+    a window finds no new lines. Returns the size of every table.
     """
     raw = read_raw_tables(spark, raw_dir)
-    at_cutoff = F.lit(cutoff).cast("timestamp_ntz")
-    sizes = []
-    for r in range(1, run + 1):
-        state_root = table_path(root, f"state/run={r}")
-        staged_root = table_path(root, f"staged/run={r}")
-        for staged_name, raw_name in staging.STAGED_FROM_RAW.items():
-            if raw_name not in raw:
-                continue
-            source = raw[raw_name]
-            if staged_name in MERGE_KEYS:
-                window = source.ingested_at < at_cutoff if r == 1 else source.ingested_at >= at_cutoff
-                batch = staging.STEPS[raw_name](source.where(window), params)[-1][1]
-                if r > 1:
-                    previous = read_table(spark, table_path(root, f"state/run={r - 1}"), staged_name)
-                    batch = keep_first(previous.unionByName(batch), list(MERGE_KEYS[staged_name]))
-                state = checkpoint(batch)
-                state.write.mode("overwrite").parquet(table_path(state_root, staged_name))
-                out = read_table(spark, state_root, staged_name).select(*staging.STAGED_COLUMNS[staged_name])
-            else:
-                out = staging.STAGERS[staged_name](source, params)
-            sizes_r = publish(out, staged_root, staged_name, staged_checks(staged_name))
-            if r == run:
-                sizes.append((staged_name, sizes_r))
-        model = Model.from_staged(read_staged(spark, staged_root), params)
-        built = build_warehouse_tables(model, table_path(root, f"warehouse/run={r}"))
-        if r == run:
-            sizes += built
+    run, since = last_refresh(spark, root)
+    until = until or newest_export(raw)
+    if since is not None:
+        until = max(until, since)
+    kept_root, next_root = (table_path(root, f"kept-lines/{n % 2}") for n in (run, run + 1))
+    staged_root = table_path(root, "staged")
+
+    def refresh(staged_name: str, source: DataFrame) -> tuple[str, int]:
+        checks = staged_checks(staged_name)
+        if staged_name not in MERGE_KEYS:
+            return staged_name, publish(staging.STAGERS[staged_name](source, params), staged_root, staged_name, checks)
+        exported = F.col("ingested_at")
+        is_new = exported < F.lit(str(until)).cast("timestamp_ntz")
+        if since is not None:
+            is_new &= exported >= F.lit(str(since)).cast("timestamp_ntz")
+        lines = staging.STEPS[staging.STAGED_FROM_RAW[staged_name]](source.where(is_new | exported.isNull()), params)[-1][1]
+        if run:
+            lines = keep_first(read_table(spark, kept_root, staged_name).unionByName(lines), list(MERGE_KEYS[staged_name]))
+        lines.write.mode("overwrite").parquet(table_path(next_root, staged_name))
+        kept = read_table(spark, next_root, staged_name).select(*staging.STAGED_COLUMNS[staged_name])
+        return staged_name, publish(kept, staged_root, staged_name, checks, stored=True)
+
+    present = [(s, raw[r]) for s, r in staging.STAGED_FROM_RAW.items() if r in raw]
+    sizes = run_concurrently([lambda s=s, source=source: refresh(s, source) for s, source in present])
+    sizes += build_warehouse_tables(Model.from_staged(read_staged(spark, staged_root), params), table_path(root, "warehouse"))
+    finished = _manifest(spark, [(run + 1, until)], "run int, reached timestamp_ntz")
+    finished.coalesce(1).write.mode("append").parquet(table_path(root, "refreshes"))
     return _manifest(spark, sizes, "table_name string, row_count bigint")
 
 
+def stage_once(model: Model, staged_root: str) -> Model:
+    """The same model over staged tables written once, for jobs that read them many times."""
+    spark = next(iter(model.staged.values())).sparkSession
+    run_concurrently([lambda name=name: publish(model.staged[name], staged_root, name) for name in model.staged])
+    return Model({name: read_table(spark, staged_root, name) for name in model.staged}, model.params, model.raw, model.number_customers)
+
+
+def write_report(report: DataFrame, root: str, name: str) -> DataFrame:
+    """Write a report as table ``name`` under ``root`` and return it as written."""
+    publish(report, root, name)
+    return read_table(report.sparkSession, root, name)
+
+
 def create_warehouse_tables(spark: SparkSession, root: str, database: str = "tillwise") -> DataFrame:
     """Create the sixteen tables (empty, with their schemas) where absent, and register them.
 

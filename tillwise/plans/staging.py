@@ -49,10 +49,6 @@ STAGED_FROM_RAW = {
 }
 
 
-class DataCheckError(RuntimeError):
-    """A cleaning or publishing check failed; nothing was written for the table."""
-
-
 # Hook called with (step name, frame) after every cleaning step; it may wrap the
 # frame, for example to count the rows flowing through while a job runs.
 Tap = Callable[[str, DataFrame], DataFrame]
@@ -174,8 +170,6 @@ STAGED_COLUMNS = {
     "stg_category_translation": TRANSLATION_COLUMNS,
 }
 
-RAW_STEPS_OF_STAGED = {staged: STEPS[raw] for staged, raw in STAGED_FROM_RAW.items()}
-
 STAGED_KEYS = {
     "stg_orders": ("order_id",),
     "stg_customers": ("customer_unique_id",),
@@ -185,37 +179,6 @@ STAGED_KEYS = {
 }
 
 
-def stage_all(raw: dict[str, DataFrame], params: RunParams = RunParams()) -> dict[str, DataFrame]:
-    """Stage whichever raw tables are present; unknown names are ignored."""
-    out: dict[str, DataFrame] = {}
-    for staged, source in STAGED_FROM_RAW.items():
-        if source in raw:
-            out[staged] = STAGERS[staged](raw[source], params)
-    return out
-
-
-def step_counts(raw: dict[str, DataFrame], params: RunParams = RunParams()) -> DataFrame:
-    """Rows remaining after every cleaning step, one row per (table_name, step)."""
-    parts = []
-    for table, fn in STEPS.items():
-        if table not in raw:
-            continue
-        steps = fn(raw[table], params)
-        for no, (step, df) in enumerate(steps, start=1):
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(step).alias("step"),
-                    F.lit(no).alias("step_no"),
-                    "row_count",
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def negative_measure_count(staged_products: DataFrame) -> DataFrame:
     """Staged products with a negative measure; staging refuses to publish any."""
     neg = None

@@ -146,17 +146,15 @@ def account_keys(dim: DataFrame) -> DataFrame:
     return dim.groupBy("customer_id").agg(F.min("customer_sk").alias("customer_sk"))
 
 
-def sales_rows(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order facts without surrogate keys: staged orders of a kept account with
-    totals, line count and delivery time. ``customer_id`` stands in for the key."""
+def order_facts(orders: DataFrame, items: DataFrame, *keys: str) -> DataFrame:
+    """One row per order with totals, line count and delivery time, and the columns ``keys``."""
     zero = F.lit(0).cast(MONEY)
-    kept = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
-    sales = orders_with_totals(kept, items)
+    sales = orders_with_totals(orders, items)
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     return sales.select(
         "order_id",
-        "customer_id",
+        *keys,
         date_key(F.to_date(purchase)).alias("order_date_sk"),
         "order_status",
         F.coalesce("total_price", zero).alias("total_price"),
@@ -168,31 +166,23 @@ def sales_rows(orders: DataFrame, items: DataFrame, customers: DataFrame) -> Dat
     )
 
 
+def sales_rows(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order facts without surrogate keys: staged orders of a kept account.
+    ``customer_id`` stands in for the key."""
+    kept = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return order_facts(kept, items, "customer_id")
+
+
 FCT_SALES_COLUMNS = (
     "sales_id", "order_id", "customer_sk", "order_date_sk", "order_status", "total_price", "total_freight",
     "total_order_value", "order_item_count", "days_to_delivery", "is_delivered",
 )
 
 
-def number_sales(sales: DataFrame) -> DataFrame:
-    """``sales_rows`` with ``sales_id`` numbered by order; needs no customer key."""
-    return number_rows(sales, [F.col("order_id").asc()], "sales_id")
-
-
-def fct_sales(numbered_sales: DataFrame, dim: DataFrame) -> DataFrame:
-    """Order fact: numbered ``sales_rows`` with ``customer_sk``.
-
-    Every order in ``sales_rows`` belongs to a kept account, so the key lookup
-    drops nothing and the numbering can run before it, beside the dimension's.
-    """
-    keyed = numbered_sales.join(account_keys(dim), "customer_id")
-    return keyed.select(*FCT_SALES_COLUMNS)
-
-
-def number_lines(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Staged lines of known products numbered by (order, line number); needs no product key."""
-    known = items.join(products.select("product_id"), "product_id", "left_semi")
-    return number_rows(known, [F.col("order_id").asc(), F.col("order_item_id").asc()], "_line_key")
+def fct_sales(orders: DataFrame, items: DataFrame, dim: DataFrame) -> DataFrame:
+    """Order fact: staged orders of a kept account with ``customer_sk``, numbered by order."""
+    keyed = orders.join(account_keys(dim), "customer_id")
+    return number_rows(order_facts(keyed, items, "customer_sk"), [F.col("order_id").asc()], "sales_id").select(*FCT_SALES_COLUMNS)
 
 
 FCT_ORDER_ITEMS_COLUMNS = (
@@ -200,11 +190,10 @@ FCT_ORDER_ITEMS_COLUMNS = (
 )
 
 
-def fct_order_items(numbered_lines: DataFrame, dim: DataFrame) -> DataFrame:
-    """Every staged line of a known product, whatever became of its order, with its product key."""
-    keyed = numbered_lines.join(dim.select("product_id", "product_sk"), "product_id")
-    return keyed.select(
-        F.col("_line_key").alias("order_item_id"),
+def fct_order_items(items: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every staged line of a known product, whatever became of its order, with its
+    product key, numbered by (order, line number)."""
+    keyed = items.join(dim.select("product_id", "product_sk"), "product_id").select(
         "order_id",
         F.col("order_item_id").alias("item_sequence"),
         "product_sk",
@@ -212,3 +201,5 @@ def fct_order_items(numbered_lines: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("freight_value").alias("item_freight"),
         "item_total_value",
     )
+    numbered = number_rows(keyed, [F.col("order_id").asc(), F.col("item_sequence").asc()], "order_item_id")
+    return numbered.select(*FCT_ORDER_ITEMS_COLUMNS)

@@ -98,6 +98,16 @@ def read_raw_tables(spark: SparkSession, source_dir: str, names: Iterable[str] =
     return out
 
 
+def read_exports(spark: SparkSession, source_dir: str, file_format: str = "parquet") -> dict[str, DataFrame]:
+    """The raw tables in ``source_dir``, from Parquet files or headered CSV exports (``file_format="csv"``)."""
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"exports are read as parquet or csv, not {file_format}")
+    raw = read_csv_tables(spark, source_dir) if file_format == "csv" else read_raw_tables(spark, source_dir)
+    if not raw:
+        raise FileNotFoundError(f"no exports in {source_dir}")
+    return raw
+
+
 def with_source_position(df: DataFrame, name: str = "src_line") -> DataFrame:
     """Add ``name`` = 1..n in file order to a frame read straight from files.
 

@@ -27,14 +27,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def publish(df: DataFrame, root: str, name: str, check: Check | None = None) -> int:
+def publish(df: DataFrame, root: str, name: str, check: Check | None = None, stored: bool = False) -> int:
     """Overwrite table ``name`` under ``root`` with ``df`` after ``check`` passes.
 
     The frame is materialised once in the shared checkpoint folder, checked
     there, and only then written, so a failed check leaves the previous table
-    untouched and the checks do not recompute the table. Returns the row count.
+    untouched and the checks do not recompute the table. A frame that is only
+    read from files needs no such copy: pass ``stored``. Returns the row count.
     """
-    ready = checkpoint(df) if check is not None else df
+    ready = df if check is None or stored else checkpoint(df)
     if check is not None:
         failed = [r for r in check(ready).collect() if r["violations"]]
         if failed:

@@ -1,16 +1,16 @@
 """Keep a staged table current from a stream of raw lines.
 
 Every micro-batch is cleaned with the staging rules (parsing and filters),
-reduced to its best line per key, and merged into the table: the valid line
-with the lowest source position wins, even when it arrives after a later one.
-Each batch writes a new table version ``batch=<id>`` and then appends its id to
-a small commit log. A batch replayed after a restart rewrites the same version
-from the same previous version, so replays and exact copies change nothing,
-and the streaming checkpoint guarantees no batch is skipped.
-
-The running daily counts are maintained from the same merge: a batch only
-adds the orders whose kept line changed (+1 for the new line's day, -1 for the
-replaced line's day), so counts are never recomputed from scratch.
+reduced to its best line per key, and stored in its own folder ``batch=<id>``.
+The table is the best line per key of all batches: the valid line with the
+lowest source position wins, even when it arrives after a later one. A batch
+replayed after a restart overwrites only its own folder, so replays and exact
+copies change nothing, and the streaming checkpoint guarantees that no batch is
+skipped. ``compact`` joins many batches into one.
+
+Daily counts work alike: a batch stores what it changes (+1 for the day of a
+newly kept line, -1 for the day of the line it replaces), and the counts are
+the sums of all changes.
 """
 
 from __future__ import annotations
@@ -22,13 +22,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import checkpoint, keep_first
+from tillwise.operators import keep_first
 from tillwise.params import RunParams
 from tillwise.plans import staging
 from tillwise.sources.raw import RAW_SCHEMAS
 
-LOG = "_commits"
-
 
 @dataclass(frozen=True)
 class StagedStream:
@@ -53,48 +51,50 @@ ORDERS = StagedStream("shop_orders", "stg_orders", ("order_id",), _clean_orders)
 ORDER_ITEMS = StagedStream("shop_order_items", "stg_order_items", ("order_id", "order_item_id"), _clean_items)
 
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+def _batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """What all batches stored under ``root``, or None before the first."""
     try:
-        return spark.read.parquet(f"{root}/{LOG}")
+        return spark.read.parquet(root)
     except AnalysisException:
         return None
 
 
-def _previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    log = _committed(spark, root)
-    if log is None:
-        return None
-    row = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()
-    return None if row is None or row["b"] is None else int(row["b"])
+def latest_table(spark: SparkSession, spec: StagedStream, root: str) -> DataFrame | None:
+    """The staged table after all batches so far, or None before the first."""
+    lines = _batches(spark, root)
+    return None if lines is None else keep_first(lines.drop("batch"), list(spec.keys))
 
 
-def latest_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version under ``root``, or None before the first batch."""
-    log = _committed(spark, root)
-    if log is None:
+def daily_counts(spark: SparkSession, root: str) -> DataFrame | None:
+    """Orders and delivered orders per purchase date after all batches so far."""
+    changes = _batches(spark, root)
+    if changes is None:
         return None
-    row = log.agg(F.max("batch_id").alias("b")).first()
-    return None if row["b"] is None else spark.read.parquet(f"{root}/batch={int(row['b'])}")
+    sums = [F.sum(c).cast("long").alias(c) for c in ("orders", "delivered_orders")]
+    return changes.groupBy("purchase_date").agg(*sums).where(F.col("orders") > 0)
 
 
-def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/{LOG}")
+def compact(spark: SparkSession, spec: StagedStream, root: str, new_root: str) -> None:
+    """Write the table under ``root`` as a single batch under ``new_root``.
+
+    Run it while the stream is stopped, then continue the stream with the same
+    checkpoint location and ``new_root`` as its table.
+    """
+    last = _batches(spark, root).agg(F.max("batch").alias("batch")).first()["batch"]
+    latest_table(spark, spec, root).write.parquet(f"{new_root}/batch={last}")
 
 
 def merge_batch(
     spec: StagedStream, batch: DataFrame, batch_id: int, table_root: str, daily_root: str | None = None
 ) -> None:
-    """Merge one cleaned micro-batch into the staged table (and the daily counts)."""
+    """Store the best lines of one cleaned micro-batch (and what they change in the daily counts)."""
     spark = batch.sparkSession
-    best = keep_first(batch, list(spec.keys))
-    prev_id = _previous_batch(spark, table_root, batch_id)
-    previous = spark.read.parquet(f"{table_root}/batch={prev_id}") if prev_id is not None else None
-    merged = best if previous is None else keep_first(previous.unionByName(best), list(spec.keys))
-    merged = checkpoint(merged)
-    merged.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
+    own = f"{table_root}/batch={batch_id}"
+    keep_first(batch, list(spec.keys)).write.mode("overwrite").parquet(own)
     if daily_root is not None:
-        _update_daily(spark, best, previous, batch_id, daily_root, spec.keys)
-    _commit(spark, table_root, batch_id)
+        earlier = spark.read.parquet(table_root).where(F.col("batch") < batch_id)
+        changes = _daily_changes(spark.read.parquet(own), earlier, spec.keys)
+        changes.write.mode("overwrite").parquet(f"{daily_root}/batch={batch_id}")
 
 
 def _day_counts(rows: DataFrame, sign: int) -> DataFrame:
@@ -104,41 +104,14 @@ def _day_counts(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _update_daily(
-    spark: SparkSession,
-    best: DataFrame,
-    previous: DataFrame | None,
-    batch_id: int,
-    daily_root: str,
-    keys: Sequence[str],
-) -> None:
-    if previous is None:
-        delta = _day_counts(best, 1)
-    else:
-        old = previous.select(*keys, F.col("src_line").alias("_old_line"),
-                              F.col("order_purchase_timestamp").alias("_old_ts"),
-                              F.col("order_delivered_customer_date").alias("_old_delivered"))
-        cmp = best.join(old, list(keys), "left")
-        changed = cmp.where(F.col("_old_line").isNull() | (F.col("src_line") < F.col("_old_line")))
-        added = _day_counts(changed, 1)
-        replaced = _day_counts(
-            changed.where(F.col("_old_line").isNotNull()).select(
-                F.col("_old_ts").alias("order_purchase_timestamp"),
-                F.col("_old_delivered").alias("order_delivered_customer_date"),
-            ),
-            -1,
-        )
-        delta = added.unionByName(replaced)
-    prev_id = _previous_batch(spark, daily_root, batch_id)
-    if prev_id is not None:
-        delta = delta.unionByName(spark.read.parquet(f"{daily_root}/batch={prev_id}"))
-    daily = (
-        delta.groupBy("purchase_date")
-        .agg(F.sum("orders").cast("long").alias("orders"), F.sum("delivered_orders").cast("long").alias("delivered_orders"))
-        .where(F.col("orders") > 0)
-    )
-    checkpoint(daily).write.mode("overwrite").parquet(f"{daily_root}/batch={batch_id}")
-    _commit(spark, daily_root, batch_id)
+def _daily_changes(best: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Changes per day when ``best`` joins the lines of earlier batches."""
+    times = ("order_purchase_timestamp", "order_delivered_customer_date")
+    known = earlier.select(*keys, "src_line", *times).join(best.select(*keys), list(keys), "left_semi")
+    old = keep_first(known, keys).select(*keys, F.col("src_line").alias("_old_line"), F.struct(*times).alias("_old"))
+    changed = best.join(old, list(keys), "left").where(F.col("_old_line").isNull() | (F.col("src_line") < F.col("_old_line")))
+    replaced = changed.where(F.col("_old_line").isNotNull()).select("_old.*")
+    return _day_counts(changed, 1).unionByName(_day_counts(replaced, -1))
 
 
 def stream_stage(
@@ -198,4 +171,4 @@ def stream_daily_orders(
         daily_root=f"{root}/daily_orders",
         file_glob=file_glob,
     )
-    return latest_table(spark, f"{root}/daily_orders")
+    return daily_counts(spark, f"{root}/daily_orders")

@@ -31,6 +31,8 @@ SAMPLE_ROWS = 20_000
 CALIBRATION_QUERIES = 200
 _BRANCHES = 8
 _LEAF_SAMPLE = 40
+#: Larger samples are split only until a leaf holds this part of them, so a query opens as many leaves in any table.
+_LEAF_PARTS = 128
 _BLOCK_ROWS = 20_000
 
 
@@ -69,9 +71,10 @@ def fit_tree(sample: np.ndarray, seed: int = 1) -> Tree:
     draw = np.random.default_rng(seed)
     tree = Tree([np.zeros((0, sample.shape[1]))], [[]])
     todo = [(0, sample)]
+    enough = max(_LEAF_SAMPLE, len(sample) // _LEAF_PARTS)
     while todo:
         node, held = todo.pop()
-        if len(held) <= _LEAF_SAMPLE:
+        if len(held) <= enough:
             continue
         centres = held[draw.choice(len(held), _BRANCHES, replace=False)]
         for _ in range(10):

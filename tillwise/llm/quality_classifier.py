@@ -70,13 +70,15 @@ def train(texts: pa.Array, labels: np.ndarray, width: int = 16, epochs: int = 6,
 
     Without labelled texts every text gets a probability of a half.
     """
+    if not len(labels):
+        return QualityModel(np.zeros(1 << TABLE_BITS), 0.0)
     draw = np.random.default_rng(seed)
     vectors = draw.normal(0, 0.1, (1 << TABLE_BITS, width))
     layer, bias = draw.normal(0, 0.3, (width, 2)), np.zeros(2)
     seen = np.full(1 << TABLE_BITS, 1e-8)
-    layer_seen, share = np.full((width, 2), 1e-8), (labels.mean() if len(labels) else 0.5)
-    bias[:] = np.log([max(1 - share, 1e-3), max(share, 1e-3)]) if len(labels) else 0
-    for epoch in range(epochs if len(labels) else 0):
+    layer_seen, share = np.full((width, 2), 1e-8), labels.mean()
+    bias[:] = np.log([max(1 - share, 1e-3), max(share, 1e-3)])
+    for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         order = draw.permutation(len(labels))
         for at in range(0, len(order), batch):

@@ -76,6 +76,18 @@ def test_unseen_identifiers_are_found_by_their_context(spark):
     assert rows[60].spans == "id:7:18" and [rows[i].spans for i in (61, 62, 63)] == ["", "", ""]
 
 
+def learned_spans(spark, texts: list[str]) -> dict[int, list[str]]:
+    found = private_data.private_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {r.doc_id: [s.found for s in r.learned] for r in found.collect() if r.learned}
+
+
+def test_short_and_grouped_identifiers_teach_their_context(spark):
+    short = [f"client {i}.8.{j}.8 logged in" for i in range(1, 8) for j in range(1, 8)]
+    cards = [f"card {i:04} 0000 0000 {(10 - sum(int(d) * 2 // 10 + int(d) * 2 % 10 if k % 2 == 0 else int(d) for k, d in enumerate(f'{i:04}'))) % 10:04} paid" for i in range(1000, 1060)]
+    texts = [*short, *cards, "client 8.8.8.999 logged in", "card 4000 0000 0000 0001 paid"]
+    assert learned_spans(spark, texts) == {len(texts) - 2: ["8.8.8.999"], len(texts) - 1: ["4000 0000 0000 0001"]}
+
+
 def test_masking_keeps_the_rest_of_a_text(spark):
     rows = [(1, "é a@b.org, 10.0.0.1!", "x"), (2, None, "y"), (3, "plain", None)]
     masked = private_data.redact_private_data(spark.createDataFrame(rows, "doc_id long, text string, learned string"))

@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and checked (ranges, Luhn sum, digit counts). They seed a bootstrap: a
-mention is any word with several digits, and its lexical patterns are the word
-before or after it together with its shape. Patterns and mentions form a graph
+mention is such a match, or else a group of numbers or a word with a digit or
+an @, and its lexical patterns are the word before or after it together with
+its shape. Patterns and mentions form a graph
 that Spark scores in turns; a mention becomes an ``id`` span when the patterns
 around it are held almost only by known identifiers. Everything is built from
 SQL functions. Positions are code points, ends exclusive.
@@ -11,6 +12,8 @@ SQL functions. Positions are code points, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,28 +29,24 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "id")
-_MENTION = r"(?<!\S)(?:[^\s0-9]*+[0-9]){5}\S*+"
-_PARTS = "array<struct<start:int,end:int,found:string,first:string,last:string>>"
+#: What may be an identifier of no fixed pattern: numbers in groups set apart by
+#: single blanks, or any word with a digit or an @.
+_GROUP = r"[(+]?+[0-9][0-9()-]*+"
+_CANDIDATE = rf"(?<!\S){_GROUP}(?: {_GROUP}(?=[^\s\p{{L}}\p{{N}}]*+(?!\S)))++|(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+_NO_WORD = r"[^\p{L}\p{M}\p{N}_]+"
+_NEAR = 100
+_PARTS = "array<struct<start:int,end:int,found:string>>"
 _FOUND = "array<struct<start:int,rank:int,end:int,found:string>>"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches with their positions, each with the first and last word of the text between it and the one before.
-
-    A last element without a match holds the rest of the text.
-    """
+    """All matches with their positions. A last element without a match stands for the rest of the text."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["end"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"),
-            end.alias("end"),
-            part["found"].alias("found"),
-            F.substring_index(F.ltrim(part["gap"]), " ", 1).alias("first"),
-            F.substring_index(F.rtrim(part["gap"]), " ", -1).alias("last"),
-        )
+        span = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"))
         return F.struct(end.alias("end"), F.concat(state["parts"], F.array(span)).alias("parts"))
 
     start = F.struct(F.lit(0).alias("end"), F.array().cast(_PARTS).alias("parts"))
@@ -87,6 +86,50 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(F.when(has.get(k, text.rlike("[0-9]")), _checked(text, k)).otherwise(none) for k in PATTERNS)))
 
 
+def _replaced(text: Column, spans: Column, write: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with each span replaced by ``write(span, start)``.
+
+    Where spans overlap, the later one starts where the earlier one ends.
+    """
+
+    def cut(state: Column, s: Column) -> Column:
+        start = F.greatest(s["start"], state["end"])
+        gap = F.substr(text, state["end"] + 1, start - state["end"])
+        return F.when(s["end"] <= state["end"], state).otherwise(F.struct(s["end"].alias("end"), F.concat(state["text"], gap, write(s, start)).alias("text")))
+
+    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
+    return F.aggregate(spans, start, cut, lambda state: F.when(state["end"] == 0, text).otherwise(F.concat(state["text"], F.substr(text, state["end"] + 1))))
+
+
+def _candidates(text: Column, base: Column) -> Column:
+    """Possible identifiers outside the pattern matches, without punctuation around them: array of (start, end, found)."""
+    hidden = _replaced(text, base, lambda s, start: F.repeat(F.lit("x"), s["end"] - start))
+
+    def trim(m: Column) -> Column:
+        body = F.regexp_replace(m["found"], r"^[^\p{L}\p{N}+]++", "")
+        start = m["end"] - F.length(body)
+        found = F.regexp_replace(body, r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$", "")
+        return F.struct(start.alias("start"), (start + F.length(found)).alias("end"), found.alias("found"))
+
+    apart = lambda m: m["found"].isNotNull() & ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+    return F.filter(F.transform(F.filter(_matches(hidden, _CANDIDATE), apart), trim), lambda m: m["found"] != "")
+
+
+def _mentions(text: Column, base: Column) -> Column:
+    """Pattern matches (known) and candidates, each as a whole with the words before and after it."""
+
+    def near(m: Column, known: bool) -> Column:
+        before = F.substr(text, F.greatest(F.lit(1), m["start"] + 1 - _NEAR), F.least(F.lit(_NEAR), m["start"]))
+        after = F.substr(text, m["end"] + 1, F.lit(_NEAR))
+        words = lambda part: F.filter(F.split(F.lower(part), _NO_WORD), lambda w: w != "")
+        return F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("found"), F.lit(known).alias("known"),
+            F.get(F.reverse(words(before)), F.lit(0)).alias("left"), F.get(words(after), F.lit(0)).alias("right"),
+        )
+
+    return F.concat(F.transform(base, lambda m: near(m, True)), F.transform(_candidates(text, base), lambda m: near(m, False)))
+
+
 def _graph_scores(mentions: DataFrame, rounds: int) -> DataFrame:
     """(instance, score, support): how surely each unknown mention's contexts hold identifiers.
 
@@ -97,7 +140,7 @@ def _graph_scores(mentions: DataFrame, rounds: int) -> DataFrame:
     """
     shape = F.regexp_replace(F.regexp_replace("found", "[0-9]+", "9"), r"\p{L}+", "a")
     patterns = F.explode(F.array(F.concat(F.lit("before "), F.lower("left")), F.concat(F.lit("after "), F.lower("right"))))
-    edges = mentions.select(F.xxhash64("found").alias("instance"), "known", shape.alias("shape"), patterns.alias("context"))
+    edges = mentions.select(F.xxhash64("found").alias("instance"), "known", shape.alias("shape"), patterns.alias("context")).filter("context is not null")
     edges = checkpoint(edges.groupBy("instance", F.xxhash64("shape", "context").alias("pattern")).agg(F.max("known").alias("known")))
     scores = edges.groupBy("instance").agg(F.max("known").alias("known")).select("instance", F.col("known").cast("double").alias("score"), F.lit(0).alias("support"))
     for _ in range(rounds):
@@ -119,13 +162,10 @@ def private_spans(docs: DataFrame, least_score: float = 0.8, least_seeds: int =
     columns are ignored; an empty table gives an empty one.
     """
     text = F.coalesce("text", F.lit(""))
-    mentions = F.when(text.rlike("[0-9]"), _matches(text, _MENTION)).otherwise(F.array().cast(_PARTS))
-    rows = docs.select("doc_id", base_spans(text).alias("base"), mentions.alias("mentions"))
-    rows = checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
-    known = lambda m: F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    near = lambda m, i: F.struct(m.alias("m"), F.get("mentions", i + 1)["first"].alias("right"), known(m).alias("known"))
-    listed = rows.select("row", F.explode(F.transform("mentions", near)).alias("x")).filter("x.m.found is not null")
-    listed = listed.select("row", "x.m.start", "x.m.end", "x.m.found", F.col("x.m.last").alias("left"), "x.right", "x.known")
+    rows = checkpoint(docs.select("doc_id", text.alias("text"), base_spans(text).alias("base")).select(
+        "doc_id", "base", F.when(F.col("text").rlike("[0-9@]"), _mentions(F.col("text"), F.col("base"))).alias("mentions"), F.monotonically_increasing_id().alias("row")
+    ))
+    listed = rows.select("row", F.inline("mentions"))
     scores = _graph_scores(listed, rounds).filter((F.col("score") >= least_score) & (F.col("support") >= least_seeds))
     new = listed.filter("not known").withColumn("instance", F.xxhash64("found")).join(scores, "instance")
     span = F.struct("start", F.lit(KINDS.index("id")).alias("rank"), "end", "found")
@@ -166,12 +206,5 @@ def redact_private_data(docs: DataFrame) -> DataFrame:
     text = F.col("row.text")
     spans = F.array_sort(F.concat(base_spans(F.coalesce(text, F.lit(""))), F.coalesce("learned", F.array().cast(_FOUND))))
     label = lambda s: F.element_at(F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS)), s["rank"] + 1)
-
-    def cut(state: Column, s: Column) -> Column:
-        gap = F.substr(text, state["end"] + 1, F.greatest(F.lit(0), s["start"] - state["end"]))
-        written = F.concat(state["text"], gap, label(s))
-        return F.when(s["end"] <= state["end"], state).otherwise(F.struct(s["end"].alias("end"), written.alias("text")))
-
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    whole = F.aggregate(spans, start, cut, lambda state: F.when(state["end"] == 0, text).otherwise(F.concat(state["text"], F.substr(text, state["end"] + 1))))
+    whole = _replaced(text, spans, lambda s, start: label(s))
     return rows.select(*(whole.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -88,6 +88,11 @@ def test_short_and_grouped_identifiers_teach_their_context(spark):
     assert learned_spans(spark, texts) == {len(texts) - 2: ["8.8.8.999"], len(texts) - 1: ["4000 0000 0000 0001"]}
 
 
+def test_a_clear_context_on_one_side_is_enough(spark):
+    texts = [f"client 10.20.{i}.7 {word}" for i, word in enumerate(words(random.Random(3), 200))]
+    assert learned_spans(spark, [*texts, "client 10.20.999.7 unheard", "10.20.998.7 unheard"]) == {200: ["10.20.999.7"]}
+
+
 def test_masking_keeps_the_rest_of_a_text(spark):
     rows = [(1, "é a@b.org, 10.0.0.1!", "x"), (2, None, "y"), (3, "plain", None)]
     masked = private_data.redact_private_data(spark.createDataFrame(rows, "doc_id long, text string, learned string"))

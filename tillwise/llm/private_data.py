@@ -5,8 +5,8 @@ pattern and checked (ranges, Luhn sum, digit counts). They seed a bootstrap: a
 mention is such a match, or else a group of numbers or a word with a digit or
 an @, and its lexical patterns are the word before or after it together with
 its shape. Patterns and mentions form a graph
-that Spark scores in turns; a mention becomes an ``id`` span when the patterns
-around it are held almost only by known identifiers. Everything is built from
+that Spark scores in turns; a mention becomes an ``id`` span when one of the
+patterns around it is held almost only by known identifiers. Everything is built from
 SQL functions. Positions are code points, ends exclusive.
 """
 
@@ -130,26 +130,24 @@ def _mentions(text: Column, base: Column) -> Column:
     return F.concat(F.transform(base, lambda m: near(m, True)), F.transform(_candidates(text, base), lambda m: near(m, False)))
 
 
-def _graph_scores(mentions: DataFrame, rounds: int) -> DataFrame:
-    """(instance, score, support): how surely each unknown mention's contexts hold identifiers.
+def _graph_scores(mentions: DataFrame, least_seeds: int, rounds: int) -> DataFrame:
+    """(instance, score): how surely each unknown mention's contexts hold identifiers.
 
     A pattern's confidence is the mean score of its distinct instances, with
-    one imagined instance of score 0; an instance's score is the mean confidence
-    of its patterns. Known identifiers keep a score of 1. Support is the largest
-    number of known identifiers under one of the patterns.
+    one imagined instance of score 0; an instance's score is the confidence of
+    its surest pattern. Patterns with fewer than ``least_seeds`` known
+    identifiers have no say. Known identifiers keep a score of 1.
     """
     shape = F.regexp_replace(F.regexp_replace("found", "[0-9]+", "9"), r"\p{L}+", "a")
-    patterns = F.explode(F.array(F.concat(F.lit("before "), F.lower("left")), F.concat(F.lit("after "), F.lower("right"))))
+    patterns = F.explode(F.array(F.concat(F.lit("before "), "left"), F.concat(F.lit("after "), "right")))
     edges = mentions.select(F.xxhash64("found").alias("instance"), "known", shape.alias("shape"), patterns.alias("context")).filter("context is not null")
     edges = checkpoint(edges.groupBy("instance", F.xxhash64("shape", "context").alias("pattern")).agg(F.max("known").alias("known")))
-    scores = edges.groupBy("instance").agg(F.max("known").alias("known")).select("instance", F.col("known").cast("double").alias("score"), F.lit(0).alias("support"))
+    scores = edges.filter("not known").select("instance", F.lit(0.0).alias("score")).distinct()
     for _ in range(rounds):
-        patterns = edges.join(scores, "instance").groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.sum(F.col("known").cast("int")).alias("seeds")
-        )
-        scores = edges.join(patterns, "pattern").groupBy("instance").agg(
-            F.when(F.max("known"), 1.0).otherwise(F.avg("confidence")).alias("score"), F.max("seeds").alias("support")
-        )
+        held = edges.join(scores, "instance", "left").withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
+        patterns = held.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count_if("known").alias("seeds"))
+        patterns = patterns.filter(F.col("seeds") >= least_seeds)
+        scores = edges.filter("not known").join(patterns, "pattern").groupBy("instance").agg(F.max("confidence").alias("score"))
     return scores
 
 
@@ -166,7 +164,7 @@ def private_spans(docs: DataFrame, least_score: float = 0.8, least_seeds: int =
         "doc_id", "base", F.when(F.col("text").rlike("[0-9@]"), _mentions(F.col("text"), F.col("base"))).alias("mentions"), F.monotonically_increasing_id().alias("row")
     ))
     listed = rows.select("row", F.inline("mentions"))
-    scores = _graph_scores(listed, rounds).filter((F.col("score") >= least_score) & (F.col("support") >= least_seeds))
+    scores = _graph_scores(listed, least_seeds, rounds).filter(F.col("score") >= least_score)
     new = listed.filter("not known").withColumn("instance", F.xxhash64("found")).join(scores, "instance")
     span = F.struct("start", F.lit(KINDS.index("id")).alias("rank"), "end", "found")
     new = new.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("learned"))

@@ -93,6 +93,13 @@ def test_a_clear_context_on_one_side_is_enough(spark):
     assert learned_spans(spark, [*texts, "client 10.20.999.7 unheard", "10.20.998.7 unheard"]) == {200: ["10.20.999.7"]}
 
 
+def test_a_clear_context_finds_identifiers_of_other_formats(spark):
+    other = words(random.Random(4), 600)
+    texts = [f"{' '.join(other[3 * i : 3 * i + 3])} call +1-555-123-{4000 + i} the" for i in range(100)]
+    texts += ["call 555-123-4567 soon", "call x17 soon", "call (017) 555 7713, soon", "the 12 the other the 3 the", *["the one the other"] * 200, "call 3 soon", *["version 3 of it"] * 5]
+    assert learned_spans(spark, texts) == {100: ["555-123-4567"], 101: ["x17"], 102: ["017) 555 7713"], 304: ["3"]}
+
+
 def test_masking_keeps_the_rest_of_a_text(spark):
     rows = [(1, "é a@b.org, 10.0.0.1!", "x"), (2, None, "y"), (3, "plain", None)]
     masked = private_data.redact_private_data(spark.createDataFrame(rows, "doc_id long, text string, learned string"))

@@ -3,8 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and checked (ranges, Luhn sum, digit counts). They seed a bootstrap: a
 mention is such a match, or else a group of numbers or a word with a digit or
-an @, and its lexical patterns are the word before or after it together with
-its shape. Patterns and mentions form a graph
+an @, and its lexical patterns are the words before and after it. Patterns and mentions form a graph
 that Spark scores in turns; a mention becomes an ``id`` span when one of the
 patterns around it is held almost only by known identifiers. Everything is built from
 SQL functions. Positions are code points, ends exclusive.
@@ -130,25 +129,55 @@ def _mentions(text: Column, base: Column) -> Column:
     return F.concat(F.transform(base, lambda m: near(m, True)), F.transform(_candidates(text, base), lambda m: near(m, False)))
 
 
-def _graph_scores(mentions: DataFrame, least_seeds: int, rounds: int) -> DataFrame:
-    """(instance, score): how surely each unknown mention's contexts hold identifiers.
+def _telling_patterns(edges: DataFrame, texts: DataFrame, least_seeds: int) -> DataFrame:
+    """(pattern, clearness) of the contexts that hold at least ``least_seeds`` known identifiers.
 
-    A pattern's confidence is the mean score of its distinct instances, with
-    one imagined instance of score 0; an instance's score is the confidence of
-    its surest pattern. Patterns with fewer than ``least_seeds`` known
-    identifiers have no say. Known identifiers keep a score of 1.
+    Clearness is the share of a pattern's instances beyond those that chance
+    (three standard deviations above its mean) puts beside so common a word:
+    1 for a word that only occurs beside mentions, 0 for an article.
+    """
+    words = texts.select(F.explode(F.split(F.lower("text"), _NO_WORD)).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("uses"))
+    words = checkpoint(words)
+    all_uses = words.agg(F.sum("uses")).first()[0] or 0
+    all_mentions = edges.agg(F.sum("times") / 2).first()[0] or 0
+    usual = max(all_uses - all_mentions, 1) / max(all_mentions, 1)
+    patterns = edges.groupBy("pattern", "word").agg(F.sum("times").alias("times"), F.count("*").alias("instances"), F.count_if("known").alias("seeds"))
+    chance = F.greatest(F.lit(0), F.col("uses") - F.col("times")) / usual
+    patterns = patterns.filter(F.col("seeds") >= least_seeds).join(words, "word")
+    return checkpoint(patterns.select("pattern", (1 - (chance + 3 * F.sqrt(chance)) / F.col("instances")).alias("clearness")).filter("clearness > 0"))
+
+
+def _learned(mentions: DataFrame, texts: DataFrame, least_score: float, least_seeds: int, rounds: int) -> DataFrame:
+    """The unknown mentions that are identifiers: (row, start, end, found).
+
+    A pattern is a word before or after mentions of any shape. Its confidence is
+    the mean score of its distinct instances, with one imagined instance of
+    score 0, times its clearness. An instance's score is the confidence of its
+    surest pattern; known identifiers keep a score of 1. After the last round
+    each mention is judged by its own surest pattern, and the share of known
+    identifiers among mentions of its shape takes away up to half of the
+    remaining doubt. What is an identifier in half of its places is one in all,
+    so a number such as 3 is not taken everywhere for one place.
     """
     shape = F.regexp_replace(F.regexp_replace("found", "[0-9]+", "9"), r"\p{L}+", "a")
-    patterns = F.explode(F.array(F.concat(F.lit("before "), "left"), F.concat(F.lit("after "), "right")))
-    edges = mentions.select(F.xxhash64("found").alias("instance"), "known", shape.alias("shape"), patterns.alias("context")).filter("context is not null")
-    edges = checkpoint(edges.groupBy("instance", F.xxhash64("shape", "context").alias("pattern")).agg(F.max("known").alias("known")))
-    scores = edges.filter("not known").select("instance", F.lit(0.0).alias("score")).distinct()
+    mentions = mentions.withColumn("instance", F.xxhash64("found")).withColumn("shape", F.xxhash64(shape))
+    sides = F.explode(F.array(F.struct(F.lit("before").alias("side"), F.col("left").alias("word")), F.struct(F.lit("after").alias("side"), F.col("right").alias("word"))))
+    placed = mentions.withColumn("context", sides).filter("context.word is not null").withColumn("pattern", F.xxhash64("context"))
+    edges = placed.groupBy("instance", "shape", "pattern", F.xxhash64("context.word").alias("word")).agg(F.max("known").alias("known"), F.count("*").alias("times"))
+    edges = checkpoint(edges)
+    shapes = edges.groupBy("shape").agg((F.count_if("known") / (F.count("*") + 1)).alias("likeness"))
+    telling = checkpoint(edges.join(_telling_patterns(edges, texts, least_seeds), "pattern"))
+    scores = telling.filter("not known").select("instance", F.lit(0.0).alias("score")).distinct()
     for _ in range(rounds):
-        held = edges.join(scores, "instance", "left").withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
-        patterns = held.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count_if("known").alias("seeds"))
-        patterns = patterns.filter(F.col("seeds") >= least_seeds)
-        scores = edges.filter("not known").join(patterns, "pattern").groupBy("instance").agg(F.max("confidence").alias("score"))
-    return scores
+        held = telling.join(scores, "instance", "left").withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
+        patterns = held.groupBy("pattern").agg((F.max("clearness") * F.sum("score") / (F.count("*") + 1)).alias("confidence"))
+        scores = telling.filter("not known").join(patterns, "pattern").groupBy("instance").agg(F.max("confidence").alias("score"))
+    place = ["row", "start", "end", "found"]
+    judged = placed.filter("not known").join(patterns, "pattern").groupBy(*place, "instance", "shape").agg(F.max("confidence").alias("score")).join(shapes, "shape")
+    sure = checkpoint(judged.filter(F.col("score") + (1 - F.col("score")) * F.col("likeness") / 2 >= least_score).select(*place, "instance"))
+    unknown = mentions.filter("not known")
+    mostly = unknown.groupBy("instance").agg(F.count("*").alias("places")).join(sure.groupBy("instance").agg(F.count("*").alias("sure")), "instance").filter("2 * sure >= places")
+    return sure.select(place).union(unknown.join(mostly, "instance", "left_semi").select(place)).distinct()
 
 
 def private_spans(docs: DataFrame, least_score: float = 0.8, least_seeds: int = 5, rounds: int = 3) -> DataFrame:
@@ -164,8 +193,7 @@ def private_spans(docs: DataFrame, least_score: float = 0.8, least_seeds: int =
         "doc_id", "base", F.when(F.col("text").rlike("[0-9@]"), _mentions(F.col("text"), F.col("base"))).alias("mentions"), F.monotonically_increasing_id().alias("row")
     ))
     listed = rows.select("row", F.inline("mentions"))
-    scores = _graph_scores(listed, least_seeds, rounds).filter(F.col("score") >= least_score)
-    new = listed.filter("not known").withColumn("instance", F.xxhash64("found")).join(scores, "instance")
+    new = _learned(listed, docs.select("text"), least_score, least_seeds, rounds)
     span = F.struct("start", F.lit(KINDS.index("id")).alias("rank"), "end", "found")
     new = new.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("learned"))
     none = F.array().cast(_FOUND)

@@ -17,7 +17,7 @@ from tillwise.llm.private_data import redact_private_data
 from tillwise.llm.quality_rules import keep_good_documents
 from tillwise.llm.queries import vocabulary_file
 from tillwise.llm.sentence_pieces import encode_documents
-from tillwise.operators.storage import scratch_path
+from tillwise.operators.storage import checkpoint, scratch_path
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -26,9 +26,21 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group. Documents without an id stay."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of each group. Documents without an id stay.
+
+    Rows are told apart by doc_id and text, so rows that share a doc_id are
+    judged each by its own text, and of equal ones a single row stays.
+    """
+    keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    known = keyed.filter("row_key is not null")
+    groups = near_duplicate_groups(known.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    groups = checkpoint(groups.join(known.select("row_key", F.col("doc_id").alias("id")).distinct(), "row_key"))
+    first = groups.groupBy("component_id").agg(F.min(F.struct("id", "row_key", "copies")).alias("first")).select("first.*")
+    dropped = groups.join(first, "row_key", "left_anti").select("row_key")
+    repeated = first.filter("copies > 1").select("row_key")
+    single = keyed.join(dropped.union(repeated), "row_key", "left_anti")
+    return single.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

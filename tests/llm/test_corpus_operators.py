@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillwise.llm import chat, language_model, mixing, near_duplicates, neighbours, private_data, quality_rules, sentence_pieces, token_files
 
 DOCS = "doc_id long, text string, source string, set_key string, counts int"
@@ -53,6 +54,13 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_rows_that_share_an_id_are_deduplicated_by_text(spark):
+    one, two, three = (" ".join(words(random.Random(seed), 40)) for seed in (1, 2, 3))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (3, f"{three} more"), (None, one), (None, one)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text[:80]) for r in kept) == sorted([(0, one[:80]), (0, one[:80]), (1, one[:80]), (2, two[:80]), (3, three[:80])])
+
+
 def test_long_lists_lose_no_link():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 100).astype(np.uint64)

@@ -73,7 +73,7 @@ class TextEncoder:
             known.clear()
         pieces = [t.split(" ") for t in texts]
         new = [p for p in set(itertools.chain.from_iterable(pieces)) if p not in known]
-        split = {p: (w, p[len(w) :]) for p in new if (w := p.rstrip(_CLOSING)) != p and w[-1:].isalpha()}
+        split = {p: (w, p[len(w) :]) for p in new if (w := p.rstrip(_CLOSING)) != p and w[-1:].lower().isalpha()}
         self._add(list({q for p in new for q in split.get(p, (p,)) if q not in known}))
         known.update((p, known[word] + known[end]) for p, (word, end) in split.items())
         return [b"".join(map(known.__getitem__, p)) for p in pieces]

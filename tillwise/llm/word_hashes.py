@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -121,8 +122,17 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, so that the arrays over their bytes stay small."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500, text_size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that the arrays over their bytes stay small.
+
+    A slice holds at most ``rows`` rows and ``text_size`` bytes of the column
+    ``text``. A longer text comes alone.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start, before = 0, 0
+        while start < batch.num_rows:
+            fits = int(np.searchsorted(ends, before + text_size, "right"))
+            end = min(start + rows, max(fits, start + 1))
+            yield batch.slice(start, end - start)
+            start, before = end, int(ends[min(end, batch.num_rows) - 1])

@@ -1,6 +1,7 @@
 """The corpus operators applied to whole tables, each as a function of (spark, source_dir).
 
-``source_dir`` holds documents.parquet, labels.parquet and embeddings.parquet.
+``source_dir`` holds documents.parquet, labels.parquet, embeddings.parquet and
+benchmark.parquet.
 Vocabulary files are looked up in the folder that TOKENIZER_DIR names.
 """
 
@@ -10,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.llm.decontamination import contamination_report
+from tillwise.llm.filter_audit import audit_filters
 from tillwise.llm.language_model import language_scores
 from tillwise.llm.mixing import mix_sources
 from tillwise.llm.near_duplicates import near_duplicate_groups
@@ -72,3 +75,13 @@ def private_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest_neighbours(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def filter_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five quality filters removes at every step of every order, by language."""
+    return audit_filters(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and in which items."""
+    return contamination_report(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))

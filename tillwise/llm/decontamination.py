@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.storage import checkpoint, scratch_path
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: All ASCII characters but digits and letters end a word. They are listed one by
+#: one, as regular expressions match listed characters many times faster than ranges.
+_WORD = "[^" + "".join(rf"\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 #: Tables of up to this many short rows are sent to all executors; larger ones are joined by a shuffle.
 _SMALL = 1_000_000
 
@@ -82,8 +84,8 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slack: int = 2, least_s
 
     first = words.where("rank <= 2").select("term", "phrase", "length", "offset")
     lists = index.join(_sent_if_small(first), "term").where("position >= offset")
-    shared = lists.groupBy("phrase", "length", "doc", (F.col("position") - F.col("offset")).alias("start")).agg(F.count("*").alias("found"))
-    shared = checkpoint(shared.where("found = least(2, length)").drop("found"))
+    shared = lists.groupBy("phrase", "length", "doc", (F.col("position") - F.col("offset")).alias("start")).agg(F.bit_or("rank").alias("ranks"))
+    shared = checkpoint(shared.where("ranks = if(length = 1, 1, 3)").drop("ranks"))
 
     near = index.join(_sent_if_small(checkpoint(shared.select("doc").distinct())), "doc", "left_semi")
     places = shared.join(_sent_if_small(words.select("phrase", "offset", "term")), "phrase")

@@ -45,9 +45,9 @@ def test_report_matches_a_comparison_of_every_window(spark):
 def test_reworded_passages_match_by_proximity(spark):
     words = [f"w{i}" for i in range(10)]
     changed = [*words[:4], "new", *words[5:]]
-    docs = spark.createDataFrame(enumerate([" ".join(words), " ".join(changed), " ".join(changed[:4] + words[:4]), " ".join(reversed(words))]), "doc_id long, text string")
+    docs = spark.createDataFrame(enumerate([" ".join(words), " ".join(changed), " ".join(changed[:4] + words[:4]), " ".join(reversed(words)), "w4 " * 5]), "doc_id long, text string")
     found = contamination_report(docs, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.contaminated, r.n_near_items) for r in found) == [(0, True, 0), (1, False, 1), (2, False, 0), (3, False, 0)]
+    assert sorted((r.doc_id, r.contaminated, r.n_near_items) for r in found) == [(0, True, 0), (1, False, 1), (2, False, 0), (3, False, 0), (4, False, 0)]
 
 
 def test_empty_tables(spark):

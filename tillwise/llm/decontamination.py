@@ -76,13 +76,14 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slack: int = 2, least_s
 
     Without ``exact``, the two rarest terms stand as far apart as in the phrase,
     and at least ``least_share`` of all terms within ``slack`` words of their places.
+    A passage whose rare words were changed shows only in its other phrases.
     """
     uses = checkpoint(index.groupBy("term").agg(F.count("*").alias("uses")))
     words = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     rarest = Window.partitionBy("phrase").orderBy(F.coalesce("uses", F.lit(0)), "offset")
     words = checkpoint(words.join(uses, "term", "left").withColumn("rank", F.row_number().over(rarest)))
 
-    first = words.where("rank <= 2").select("term", "phrase", "length", "offset")
+    first = words.where("rank <= 2").select("term", "phrase", "length", "offset", "rank")
     lists = index.join(_sent_if_small(first), "term").where("position >= offset")
     shared = lists.groupBy("phrase", "length", "doc", (F.col("position") - F.col("offset")).alias("start")).agg(F.bit_or("rank").alias("ranks"))
     shared = checkpoint(shared.where("ranks = if(length = 1, 1, 3)").drop("ranks"))

@@ -3,12 +3,15 @@ table, exports round-trip, CSV folders convert, tables are created."""
 
 from __future__ import annotations
 
+import random
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows
+from tillwise.__main__ import main
 from tillwise.plans import catalog, jobs
 from tillwise.plans.model import DERIVED_TABLES
 from tillwise.sources.raw import RAW_TABLES, read_raw_table
@@ -73,6 +76,16 @@ def test_failed_check_keeps_previous_table(spark, scratch):
     assert sorted(tuple(r) for r in read_table(spark, root, "t").collect()) == [("a", 1), ("b", 2)]
 
 
+def test_a_stopped_write_leaves_the_previous_table(spark, scratch):
+    root = fresh(scratch, "stopped")
+    publish(spark.range(3), root, "t")
+    stopped = spark.range(100).repartition(4).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        publish(stopped, root, "t")
+    assert read_table(spark, root, "t").count() == 3
+    assert publish(spark.range(0), root, "t") == 0 and read_table(spark, root, "t").count() == 0
+
+
 def test_negative_measure_stops_staging(spark, scratch):
     products = spark.createDataFrame(
         [("p1", "livros", "10", "10", "1", "-5", "1", "1", "1", 1)],
@@ -100,8 +113,13 @@ def test_convert_csv_folder(spark, data_dir, scratch):
             f"{csv_dir}/{name}"
         )
     # a dataset that is not CSV text at all still lets the others convert
-    spark.createDataFrame([(1,)], "a int").write.parquet(f"{csv_dir}/broken.csv")
+    spark.range(1000).write.parquet(f"{csv_dir}/broken.csv")
+    with open(f"{csv_dir}/noise.csv", "wb") as fh:
+        fh.write(random.Random(1).randbytes(5000))
+    with open(f"{csv_dir}/ragged.csv", "w") as fh:
+        fh.write("a,b\n1,2\n3\n")
     manifest = {r.dataset: r for r in jobs.convert_csv_folder(spark, csv_dir, out_dir).collect()}
+    assert {name for name, r in manifest.items() if r.status == "failed"} == {"broken.csv", "noise", "ragged"}
     for name in RAW_TABLES:
         assert manifest[name].status == "ok"
         assert manifest[name].row_count == read_raw_table(spark, sf, name).count()
@@ -181,8 +199,6 @@ def test_negative_measure_fails_the_product_query(spark, data_dir, scratch):
 
 
 def test_command_runs_on_csv_exports(etl, spark, data_dir, scratch):
-    from tillwise.__main__ import main
-
     folder, root = fresh(scratch, "csv-run"), fresh(scratch, "csv-etl")
     for name in RAW_TABLES:
         export_csv(read_raw_table(spark, str(data_dir / "sf0.001"), name), f"{folder}/{name}.csv")
@@ -191,3 +207,23 @@ def test_command_runs_on_csv_exports(etl, spark, data_dir, scratch):
         got, want = (read_table(spark, f"{r}/warehouse", name).collect() for r in (root, etl[0]))
         assert rows(got) == rows(want), name
     assert main(["run_etl", f"{folder}/nothing-here", root, "--format", "csv"]) == 1
+
+
+def test_etl_from_csv_keeps_line_breaks_and_needs_every_table(etl, spark, data_dir, scratch):
+    folder, root = fresh(scratch, "csv-run"), fresh(scratch, "csv-etl")
+    for name in RAW_TABLES:
+        raw = read_raw_table(spark, str(data_dir / "sf0.001"), name)
+        if name == "shop_customers":  # made-up values that CSV has to quote
+            raw = raw.withColumn("customer_city", F.when(F.col("src_line") % 2 == 0, F.concat(F.lit('São "X",\n\n'), "customer_city")).otherwise(F.lit("")))
+        export_csv(raw, f"{folder}/{name}")
+    report = {(r.stage, r.table_name): r.row_count for r in jobs.etl_from_csv(spark, folder, root).collect()}
+    assert {k: n for k, n in report.items() if k[0] != "extract"} == etl[1]
+    assert report["extract", "shop_customers"] == read_raw_table(spark, str(data_dir / "sf0.001"), "shop_customers").count()
+    cities = [r.customer_city for r in read_table(spark, f"{root}/staged", "stg_customers").collect()]
+    assert "" in cities and any(c and c.startswith('São "X",\n\n') for c in cities)
+    assert all(c == "" or c is None or c.startswith("São") for c in cities)
+
+    lacking = fresh(scratch, "csv-lacking")
+    export_csv(spark.range(1), f"{lacking}/shop_orders.csv")
+    assert main(["etl_from_csv", lacking, f"{root}/none"]) == 1
+    assert not Path(f"{root}/none").exists()

@@ -49,6 +49,15 @@ def test_churn_ranks_held_out_customers(spark, orders):
     assert learned >= recency_rule - 0.01
 
 
+def test_holdout_accuracy_equals_the_share_of_ordered_pairs(spark, data_dir):
+    scores = [(i, float(i * 7 % 5), i % 3 == 0) for i in range(40)]
+    df = spark.createDataFrame(scores, "id long, score double, hit boolean")
+    assert learning.ranking_accuracy(df, "score", "hit", "id") == pytest.approx(auc([s for _, s, _ in scores], [int(y) for *_, y in scores]))
+    assert learning.ranking_accuracy(df.where("hit"), "score", "hit", "id") is None
+    row = catalog.churn_model_holdout(spark, str(data_dir / "sf0.01")).first()
+    assert 0 < row.churned < row.persons and 0 < row.recency_auc < 1 and 0 < row.model_auc < 1
+
+
 def test_forecast_matches_least_squares(spark, data_dir):
     sf = str(data_dir / "sf0.01")
     monthly = catalog.analytics_monthly_revenue(spark, sf).collect()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import exact_percentiles, keep_first, ntile, number_rows
+from tillwise.operators import exact_percentiles, keep_first, ntile, number_rows, tile_by_cuts
 
 
 def tied_rows(spark, n, seed=3):
@@ -83,3 +83,12 @@ def test_learned_scores_use_builtin_expressions(spark, data_dir):
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
     clusters = {r.cluster for r in catalog.customer_clusters(spark, sf).collect()}
     assert clusters <= {0, 1, 2, 3} and len(clusters) > 1
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 5, 12, 101])
+def test_tiles_by_cut_rows_equal_builtin(spark, n):
+    value = F.when(F.col("id") % 5 > 0, F.col("id") % 5)
+    df = spark.range(n).select("id", value.alias("v"))
+    tile = tile_by_cuts(df, F.struct(F.col("v").isNull().alias("last"), (-F.col("v")).alias("less"), "id"))
+    want = df.withColumn("t", F.ntile(5).over(Window.orderBy(F.desc_nulls_last("v"), "id")))
+    assert sorted(df.withColumn("t", tile).collect(), key=repr) == sorted(want.collect(), key=repr)

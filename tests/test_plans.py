@@ -42,15 +42,7 @@ def test_dedup_combines_map_side(spark, data_dir):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_quintiles_use_range_partitioning(spark, data_dir):
-    from tillwise.operators.ranking import number_rows
-    from pyspark.sql import functions as F
-
-    df = spark.range(1000).withColumn("k", F.col("id") % 7)
-    plan = physical(
-        df.repartitionByRange(8, "k", "id").sortWithinPartitions("k", "id")
-    )
-    assert "rangepartitioning" in plan
-    numbered = number_rows(df, [F.col("k").asc(), F.col("id").asc()], "rn")
-    # the only unpartitioned window runs over one row per partition
-    assert numbered.count() == 1000
+def test_quintiles_neither_move_nor_sort_customers(spark, data_dir):
+    plan = physical(catalog.rfm_five_is_best(spark, str(data_dir / "sf0.001")))
+    assert "ExistingRDD" in plan
+    assert "Exchange" not in plan and "Sort" not in plan and "Window" not in plan

@@ -86,6 +86,25 @@ def ntile(
     )
 
 
+def tile_by_cuts(df: DataFrame, key: Column, tiles: int = 5) -> Column:
+    """``NTILE(tiles)`` in ascending order of ``key``, as an expression on the rows of ``df``.
+
+    ``key`` is a struct that no two rows share. Only keys are sorted, to find the
+    first row of each tile; the tile of a row then follows from comparing its
+    key with those, so wide rows are neither moved nor sorted.
+    """
+    keys = number_rows(df.select(key.alias("_key")), [F.col("_key")], "_rank", total_name="_total")
+    total = F.col("_total")
+    firsts = [k * F.floor(total / tiles) + F.least(F.lit(k), total % tiles) + 1 for k in range(1, tiles)]
+    fields = keys.schema["_key"].dataType.fields
+    cuts = keys.where(F.col("_rank").isin(*firsts)).select("_key").collect() if firsts else []
+    tile = F.lit(1)
+    for (cut,) in cuts:
+        first = F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(fields, cut)))
+        tile += F.when(key >= first, 1).otherwise(0)
+    return tile
+
+
 def exact_percentiles(
     df: DataFrame, value: str, tie_key: str, fractions: Sequence[float], materialize: bool = True
 ) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import scratch_path
 from tillwise.params import RunParams
-from tillwise.plans import customers, dashboard, insights, jobs, learning, quality, settings_rules, staging
+from tillwise.plans import customers, dashboard, history, insights, jobs, learning, quality, settings_rules, staging
 from tillwise.plans.model import Model
+from tillwise.plans.warehouse import orders_with_totals
 from tillwise.sources.raw import read_raw_table
 from tillwise.sources.sinks import read_table
 from tillwise.streaming.staged import ORDER_ITEMS, ORDERS, latest_table, stream_stage
@@ -189,7 +190,7 @@ def customer_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # settings-file scoring rules
 def rfm_threshold_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return settings_rules.rfm_threshold_flags(keyless_model(spark, source_dir).analytics_customer_rfm)
+    return settings_rules.rfm_threshold_flags(keyless_model(spark, source_dir).rfm_base)
 
 
 def rfm_pattern_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,11 +292,32 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.approx_top_products(m.stg_order_items, m.stg_products)
 
 
+def seller_dispatch_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return insights.seller_dispatch_punctuality(m.stg_order_items, m.stg_orders)
+
+
+def category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return insights.category_affinity(m.stg_order_items, m.product_categories, m.stg_orders)
+
+
+# earlier moments
+def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return history.monthly_revenue_restatements(m.raw["shop_orders"], m.raw["shop_order_items"], m.stg_customers, m.params)
+
+
+def risk_category_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who moved between risk categories each month; the snapshots are written as a table."""
+    m = model(spark, source_dir)
+    snapshots = history.risk_snapshots(m.stg_orders, m.stg_order_items, m.stg_customers, m.params)
+    return history.risk_category_moves(jobs.write_report(snapshots, scratch_path(spark, "history"), "customer_risk_snapshots"))
+
+
 # learned models
 def orders_by_person(m: Model) -> DataFrame:
     """Staged orders of kept accounts with their person and order value (0 without lines)."""
-    from tillwise.plans.warehouse import orders_with_totals
-
     orders = orders_with_totals(m.stg_orders, m.stg_order_items).join(
         m.stg_customers.select("customer_id", "customer_unique_id"), "customer_id"
     )
@@ -311,6 +333,15 @@ def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.churn_model(orders_by_person(m), m.params.as_of)
 
 
+def churn_model_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of the churn model on the last 90 days, with people's orders under all their accounts."""
+    m = model(spark, source_dir)
+    owners = customers.account_owner(m.raw["shop_customers"])
+    orders = orders_with_totals(m.stg_orders, m.stg_order_items).join(owners, "customer_id")
+    value = F.coalesce("total_order_value", F.lit(0)).alias("order_value")
+    return learning.churn_model_holdout(orders.select("customer_unique_id", "order_purchase_timestamp", value), m.params.as_of)
+
+
 def customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model(spark, source_dir)
     return learning.customer_clusters(orders_by_person(m), m.params.as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import mean_money
 from tillwise.functions.times import MICROS_PER_DAY, as_of_literal, days_between, micros_between
-from tillwise.operators import ntile
+from tillwise.operators import checkpoint, run_concurrently, tile_by_cuts
 from tillwise.params import RunParams
 
 MONEY = "decimal(18,2)"
@@ -58,11 +58,15 @@ def rfm_base(activity: DataFrame, params: RunParams) -> DataFrame:
 
 def rfm_quintiles(base: DataFrame, tiles: int = 5) -> DataFrame:
     """Add R, F and M tiles: 1 = most recent, most frequent, highest spend; ties by id."""
-    uid = F.col("customer_unique_id").asc()
-    out = ntile(base, [F.col("recency_days").asc(), uid], "_r", tiles)
-    out = ntile(out, [F.col("frequency_count").desc(), uid], "_f", tiles)
-    out = ntile(out, [F.col("monetary_value").desc_nulls_last(), uid], "_m", tiles)
-    return out
+    base = checkpoint(base)
+    spend = F.col("monetary_value")
+    keys = {
+        "_r": F.struct("recency_days", "customer_unique_id"),
+        "_f": F.struct((-F.col("frequency_count")).alias("fewer"), "customer_unique_id"),
+        "_m": F.struct(spend.isNull().alias("unspent"), (-spend).alias("less"), "customer_unique_id"),
+    }
+    found = run_concurrently([lambda key=key: tile_by_cuts(base, key, tiles) for key in keys.values()])
+    return base.withColumns(dict(zip(keys, found)))
 
 
 def score_rfm(tiled: DataFrame, five_is_best: bool = False, tiles: int = 5) -> DataFrame:
@@ -92,6 +96,17 @@ def customer_rfm(activity: DataFrame, params: RunParams, five_is_best: bool = Fa
     return score_rfm(tiled, five_is_best, params.quintiles)
 
 
+def risk_category(idle_days: Column, spent: Column) -> Column:
+    """Churn-risk category from the days since the last purchase and the spend."""
+    return (
+        F.when((idle_days > 90) & (spent > 500), "CRITICAL")
+        .when(idle_days > 90, "HIGH")
+        .when(idle_days > 60, "MEDIUM")
+        .when(idle_days > 30, "LOW")
+        .otherwise("VERY_LOW")
+    )
+
+
 def risk_scoring(dim: DataFrame, params: RunParams) -> DataFrame:
     """Churn-risk score, category, reason and alert for every customer.
 
@@ -118,13 +133,7 @@ def risk_scoring(dim: DataFrame, params: RunParams) -> DataFrame:
     )
     if params.cap_score:
         score = F.when(score > 1.0, F.lit(1.0)).otherwise(score)  # NULL stays NULL
-    category = (
-        F.when((d > 90) & (v > 500), "CRITICAL")
-        .when(d > 90, "HIGH")
-        .when(d > 60, "MEDIUM")
-        .when(d > 30, "LOW")
-        .otherwise("VERY_LOW")
-    )
+    category = risk_category(d, v)
     reason = (
         F.when(d > 90, "Inactive > 90 days")
         .when(n < 3, "Low purchase frequency")

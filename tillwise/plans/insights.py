@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import year_month
-from tillwise.operators import number_rows
+from tillwise.operators import checkpoint, number_rows
 
 MONEY = "decimal(18,2)"
 
@@ -109,6 +109,46 @@ def customer_cohort_retention(dim: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def seller_dispatch_punctuality(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: lines handed to the carrier, and how many of them after their ship-by time.
+
+    Lines without a ship-by time, or whose order has no carrier time, don't count.
+    """
+    handed = orders.select("order_id", "order_delivered_carrier_date").where("order_delivered_carrier_date is not null")
+    lines = items.select("order_id", "seller_id", "shipping_limit_date").where("shipping_limit_date is not null").join(handed, "order_id")
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    per_seller = lines.groupBy("seller_id").agg(F.count("*").alias("dispatched_lines"), F.count_if(late).alias("late_lines"))
+    return per_seller.withColumn("late_share", F.col("late_lines") / F.col("dispatched_lines"))
+
+
+def category_affinity(items: DataFrame, categories: DataFrame, orders: DataFrame) -> DataFrame:
+    """How often two categories are bought in one order, with confidence and lift, in both directions.
+
+    Orders are first counted by the set of categories they hold. There are few
+    such sets, however many orders there are, and all counts follow from them.
+    Untranslated products share the category NULL.
+    """
+    named = items.select("order_id", "product_id").join(
+        categories.select("product_id", F.struct(F.col("product_category_name_english").alias("name")).alias("category")), "product_id"
+    )
+    held = named.join(orders.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("basket"))
+    baskets = checkpoint(held.groupBy("basket").agg(F.count("*").alias("orders")))
+    single = baskets.select(F.explode("basket").alias("category"), "orders").groupBy("category").agg(F.sum("orders").alias("orders_with"))
+    pairs = baskets.where("size(basket) > 1").select("basket", "orders", F.explode("basket").alias("category"))
+    pairs = pairs.select("category", F.explode("basket").alias("other"), "orders").where(~F.col("category").eqNullSafe(F.col("other")))
+    pairs = pairs.groupBy("category", "other").agg(F.sum("orders").alias("orders_together"))
+    of_other = single.select(F.col("category").alias("other"), F.col("orders_with").alias("orders_with_other"))
+    all_orders = baskets.agg(F.sum("orders").alias("all_orders"))
+    counted = pairs.join(single, "category").join(of_other, "other").crossJoin(F.broadcast(all_orders))  # all_orders is one row
+    return counted.select(
+        F.col("category.name").alias("category"),
+        F.col("other.name").alias("other_category"),
+        "orders_together",
+        (F.col("orders_together") / F.col("orders_with")).alias("confidence"),
+        (F.col("orders_together").cast("double") * F.col("all_orders") / (F.col("orders_with").cast("double") * F.col("orders_with_other"))).alias("lift"),
+    )
+
+
 def approx_distinct_buyers_by_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyer accounts per purchase month."""
     return orders.groupBy(year_month(F.col("order_purchase_timestamp")).alias("year_month")).agg(

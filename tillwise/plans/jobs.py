@@ -11,18 +11,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import keep_first
+from tillwise.operators import keep_first, run_concurrently
 from tillwise.params import RunParams
 from tillwise.plans import dashboard, quality, staging
-from tillwise.plans.model import DERIVED_LEVELS, DERIVED_TABLES, Model, run_concurrently
+from tillwise.plans.model import DERIVED_LEVELS, DERIVED_TABLES, Model
 from tillwise.schemas import TABLE_DDL, table_schema
-from tillwise.sources.raw import RAW_SCHEMAS, read_csv_table, read_exports, read_raw_tables
+from tillwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, MissingTableError, read_csv_table, read_exports, read_raw_tables
 from tillwise.sources.sinks import (
     PublishError,
+    data_path,
     export_csv,
     list_datasets,
     publish,
     read_table,
+    replace_table,
     table_path,
 )
 
@@ -132,7 +134,7 @@ def load_staging(
     raw = read_exports(spark, raw_dir, file_format)
     sizes, audit = stage_tables(raw, staged_root, params)
     audit_df = _manifest(spark, audit, "table_name string, step string, step_no int, row_count bigint")
-    audit_df.write.mode("overwrite").parquet(table_path(staged_root, "stg_row_count_audit"))
+    replace_table(audit_df, staged_root, "stg_row_count_audit")
     return _manifest(spark, sizes, "table_name string, rows_in bigint, rows_out bigint")
 
 
@@ -195,7 +197,7 @@ def read_export(spark: SparkSession, export_root: str, name: str) -> DataFrame:
 
 
 def run_etl(
-    spark: SparkSession, raw_dir: str, root: str, params: RunParams = RunParams(), file_format: str = "parquet"
+    spark: SparkSession, raw_dir: str, root: str, params: RunParams = RunParams(), file_format: str = "parquet", multi_line: bool = True
 ) -> DataFrame:
     """Raw exports to staged tables, warehouse and BI exports with one ``as_of``.
 
@@ -203,10 +205,30 @@ def run_etl(
     failed check raises and no later stage runs. ``file_format="csv"`` reads
     ``<table>.csv`` exports instead of Parquet.
     """
+    return run_all_stages(read_exports(spark, raw_dir, file_format, multi_line), root, params).where("stage <> 'extract'")
+
+
+def etl_from_csv(
+    spark: SparkSession, csv_dir: str, root: str, params: RunParams = RunParams(), multi_line: bool = True
+) -> DataFrame:
+    """``run_etl`` on CSV exports, with the number of rows read from each, kept as table ``run_report`` under ``root``.
+
+    Every raw table must be there, or nothing is written.
+    """
+    raw = read_exports(spark, csv_dir, "csv", multi_line)
+    missing = [name for name in RAW_TABLES if name not in raw]
+    if missing:
+        raise MissingTableError(f"no export of {', '.join(missing)} in {csv_dir}")
+    return write_report(run_all_stages(raw, root, params), root, "run_report")
+
+
+def run_all_stages(raw: dict[str, DataFrame], root: str, params: RunParams) -> DataFrame:
+    """Stage, build and export; (stage, table_name, row_count), with the rows read as stage ``extract``."""
+    spark = next(iter(raw.values())).sparkSession
     staged_root, warehouse_root, export_root = (table_path(root, p) for p in ("staged", "warehouse", "exports"))
-    raw = read_exports(spark, raw_dir, file_format)
     sizes, _ = stage_tables(raw, staged_root, params)
-    rows = [("staging", name, out) for name, _, out in sizes]
+    rows = [("extract", staging.STAGED_FROM_RAW[name], read) for name, read, _ in sizes]
+    rows += [("staging", name, out) for name, _, out in sizes]
     model = Model.from_staged(read_staged(spark, staged_root), params)
     rows += [("warehouse", name, n) for name, n in build_warehouse_tables(model, warehouse_root)]
     exported = export_tables(spark, warehouse_root, export_root)
@@ -309,7 +331,7 @@ def incremental_refresh(
         lines = staging.STEPS[staging.STAGED_FROM_RAW[staged_name]](source.where(is_new | exported.isNull()), params)[-1][1]
         if run:
             lines = keep_first(read_table(spark, kept_root, staged_name).unionByName(lines), list(MERGE_KEYS[staged_name]))
-        lines.write.mode("overwrite").parquet(table_path(next_root, staged_name))
+        replace_table(lines, next_root, staged_name)
         kept = read_table(spark, next_root, staged_name).select(*staging.STAGED_COLUMNS[staged_name])
         return staged_name, publish(kept, staged_root, staged_name, checks, stored=True)
 
@@ -337,13 +359,13 @@ def write_report(report: DataFrame, root: str, name: str) -> DataFrame:
 def create_warehouse_tables(spark: SparkSession, root: str, database: str = "tillwise") -> DataFrame:
     """Create the sixteen tables (empty, with their schemas) where absent, and register them.
 
-    Each table is a Parquet folder ``<root>/<name>`` registered as
+    Each table is a Parquet folder under ``<root>/<name>`` registered as
     ``<database>.<name>``. Existing tables and data are left as they are.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{table_path(root, database)}.db'")
     rows = []
     for name, ddl in TABLE_DDL.items():
-        path = table_path(root, name)
+        path = data_path(root, name)
         existed = spark.catalog.tableExists(f"{database}.{name}")
         if not existed:
             try:
@@ -358,23 +380,24 @@ def create_warehouse_tables(spark: SparkSession, root: str, database: str = "til
 def convert_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """Convert every CSV dataset in ``csv_dir`` to a Parquet dataset of the same name.
 
-    Datasets named like a raw table get its types; others are read as text.
-    A dataset that fails is reported and the rest still convert.
+    Datasets named like a raw table get its types; others are read as text. A
+    dataset that holds anything but text, or records of another width than its
+    header, is reported as failed, and the rest still convert.
     """
-    rows = []
-    for name in list_datasets(spark, csv_dir):
-        src = f"{csv_dir.rstrip('/')}/{name}"
+
+    def convert(name: str) -> tuple[str, int, int, str]:
+        source = f"{csv_dir.rstrip('/')}/{name}"
         try:
             try:
-                df = read_csv_table(spark, src, RAW_SCHEMAS.get(name), multi_line=True)
-            except Exception:
-                df = read_csv_table(spark, src + ".csv", RAW_SCHEMAS.get(name), multi_line=True)
+                df = read_csv_table(spark, source, RAW_SCHEMAS.get(name), multi_line=True, strict=True)
+            except AnalysisException:
+                df = read_csv_table(spark, f"{source}.csv", RAW_SCHEMAS.get(name), multi_line=True, strict=True)
             counted = Observation(f"convert:{name}")
-            df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-                table_path(out_dir, name)
-            )
-            rows.append((name, int(counted.get["rows"]), len(df.columns), "ok"))
+            df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(table_path(out_dir, name))
+            return name, int(counted.get["rows"]), len(df.columns), "ok"
         except Exception:  # a failing dataset is reported and the others still convert
             LOG.exception("conversion of %s failed", name)
-            rows.append((name, 0, 0, "failed"))
+            return name, 0, 0, "failed"
+
+    rows = [convert(name) for name in list_datasets(spark, csv_dir)]
     return _manifest(spark, rows, "dataset string, row_count bigint, column_count int, status string")

@@ -8,12 +8,12 @@ surrogate keys) instead of rebuilding them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators import run_concurrently
 from tillwise.params import RunParams
 from tillwise.plans import customers, marts, staging, warehouse
 from tillwise.sources.raw import RAW_TABLES, read_raw_table
@@ -42,24 +42,6 @@ DERIVED_LEVELS = (
     ),
 )
 
-
-def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 8) -> list[object]:
-    """Run independent table jobs at the same time and return their results in order.
-
-    Spark schedules jobs submitted from several threads side by side, which
-    keeps the cluster busy while small tables finish. Every task runs to its
-    end; the first failure is then raised.
-    """
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-    errors = [f.exception() for f in futures if f.exception() is not None]
-    if errors:
-        raise errors[0]
-    return [f.result() for f in futures]
-
-
 DERIVED_KEYS = {
     "dim_customers": ("customer_unique_id",),
     "dim_products": ("product_id",),
@@ -240,10 +222,13 @@ class Model:
     def analytics_product_performance(self) -> DataFrame:
         return marts.product_performance(self.stg_order_items, self.dim_products)
 
+    @cached_property
+    def rfm_base(self) -> DataFrame:
+        return customers.rfm_base(self.activity, self.params)
+
     @cached_property
     def rfm_tiles(self) -> DataFrame:
-        base = customers.rfm_base(self.activity, self.params)
-        return customers.rfm_quintiles(base, self.params.quintiles)
+        return customers.rfm_quintiles(self.rfm_base, self.params.quintiles)
 
     @cached_property
     def analytics_customer_rfm(self) -> DataFrame:

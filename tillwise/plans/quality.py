@@ -19,6 +19,12 @@ from tillwise.plans.model import DERIVED_KEYS, DERIVED_LEVELS, DERIVED_TABLES, M
 
 MIN_ROWS = {"category_translation": 1}
 DEFAULT_MIN_ROWS = 100
+# The column of a raw table that should not repeat, and the rule that says so.
+_UNIQUE = {
+    "shop_orders": ("order_id", "unique_order_id"),
+    "shop_customers": ("customer_unique_id", "unique_customer_id"),
+    "shop_products": ("product_id", "unique_product_id"),
+}
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -50,46 +56,39 @@ def check_order_dates(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count_if(F.coalesce(bad, F.lit(False))).cast("long").alias("invalid_order_count"))
 
 
-def _rule(table: str, rule: str, df: DataFrame) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("long"))
-
-
 def check_table_rules(raw: dict[str, DataFrame], params: RunParams = RunParams()) -> DataFrame:
-    """Violations of the declared rules on the raw inputs, one row per table and rule."""
+    """Violations of the declared rules on the raw inputs, one row per table and rule.
+
+    All counts of a table come from one aggregation of it.
+    """
     parts = []
     for table in staging.STAGED_FROM_RAW.values():
         if table not in raw:
             continue
         df = raw[table]
-        floor = MIN_ROWS.get(table, DEFAULT_MIN_ROWS)
-        parts.append(_rule(table, "min_rows", df.agg(F.when(F.count(F.lit(1)) < floor, 1).otherwise(0).alias("violations"))))
-        if table == "shop_orders":
-            invalid = ~F.coalesce(F.col("order_status").isin(*params.valid_statuses), F.lit(False))
-            parts.append(_rule(table, "valid_status", df.agg(F.count_if(invalid).alias("violations"))))
-            parts.append(_rule(table, "unique_order_id", count_repeated(df, ["order_id"], "violations")))
-        elif table == "shop_customers":
-            parts.append(_rule(table, "unique_customer_id", count_repeated(df, ["customer_unique_id"], "violations")))
+        rows, rules = F.count(F.lit(1)), {}
+        if table in _UNIQUE:
+            key, rule = _UNIQUE[table]
+            invalid = F.lit(False)
+            if table == "shop_orders":
+                invalid = ~F.coalesce(F.col("order_status").isin(*params.valid_statuses), F.lit(False))
+                rules["valid_status"] = F.sum("invalid")
+            df = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(invalid).alias("invalid"))
+            rows, rules[rule] = F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 1)
         elif table == "shop_order_items":
             price = to_money(F.col("price").cast("double"))  # in whole cents, as staging keeps it
             freight = to_money(F.col("freight_value").cast("double"))
-            bad_price = price.isNull() | (price < 0.01)
-            bad_freight = freight.isNull() | (freight < 0)
-            parts.append(_rule(table, "min_price", df.agg(F.count_if(bad_price).alias("violations"))))
-            parts.append(_rule(table, "freight_non_negative", df.agg(F.count_if(bad_freight).alias("violations"))))
-        elif table == "shop_products":
-            parts.append(_rule(table, "unique_product_id", count_repeated(df, ["product_id"], "violations")))
+            rules["min_price"] = F.count_if(price.isNull() | (price < 0.01))
+            rules["freight_non_negative"] = F.count_if(freight.isNull() | (freight < 0))
         elif table == "category_translation":
-            missing_name = df.agg(F.count_if(F.col("product_category_name_english").isNull()).alias("_a"))
-            untranslated = _untranslated_categories(raw)
-            parts.append(
-                _rule(
-                    table,
-                    "complete",
-                    union_all(
-                        [missing_name.select(F.col("_a").alias("violations")), untranslated.select("violations")]
-                    ).agg(F.sum("violations").alias("violations")),
-                )
-            )
+            rules["complete"] = F.count_if(F.col("product_category_name_english").isNull())
+        rules["min_rows"] = F.when(rows < MIN_ROWS.get(table, DEFAULT_MIN_ROWS), 1).otherwise(0)
+        counts = df.agg(*(F.coalesce(c, F.lit(0)).cast("long").alias(rule) for rule, c in rules.items()))
+        if table == "category_translation":
+            counts = counts.crossJoin(_untranslated_categories(raw))  # both have one row
+            counts = counts.withColumn("complete", F.col("complete") + F.col("violations"))
+        listed = F.array(*(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules))
+        parts.append(counts.select(F.inline(listed)))
     return union_all(parts)
 
 

@@ -7,7 +7,7 @@ row-count audit and the rejected-rows report follow exactly the same logic.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,9 +91,12 @@ def stage_customers(raw: DataFrame, params: RunParams = RunParams()) -> DataFram
     return customer_steps(raw)[-1][1].select(*CUSTOMER_COLUMNS)
 
 
-def item_steps(raw: DataFrame, params: RunParams = RunParams(), tap: Tap = _no_tap) -> list[tuple[str, DataFrame]]:
+def item_steps(
+    raw: DataFrame, params: RunParams = RunParams(), tap: Tap = _no_tap, passed: Sequence[str] = ()
+) -> list[tuple[str, DataFrame]]:
+    """Cleaning steps of order lines; the raw columns ``passed`` go through unchanged."""
     cols = ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
-    df = tap("read", require_columns(raw, (*cols, "src_line"), "shop_order_items"))
+    df = tap("read", require_columns(raw, (*cols, "src_line", *passed), "shop_order_items"))
     typed = df.select(
         "order_id",
         F.col("order_item_id").cast("int").alias("order_item_id"),
@@ -103,6 +106,7 @@ def item_steps(raw: DataFrame, params: RunParams = RunParams(), tap: Tap = _no_t
         to_money(F.col("price").cast("double")).alias("price"),
         to_money(F.col("freight_value").cast("double")).alias("freight_value"),
         "src_line",
+        *passed,
     )
     valid = typed.where((F.col("price") > 0) & (F.col("freight_value") >= 0)).withColumn(
         "item_total_value", (F.col("price") + F.col("freight_value")).cast("decimal(18,2)")

@@ -63,6 +63,18 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Where a row stood: its file, the start of the file's block, and a number that grows within it.
+_PLACE = ("_file", "_block", "_row")
+
+
+class MalformedExportError(ValueError):
+    """An export holds lines that are no text."""
+
+
+class MissingTableError(FileNotFoundError):
+    """A raw table that a job needs is not among the exports."""
+
+
 class MissingColumnError(ValueError):
     """A raw input lacks a column its cleaning job requires."""
 
@@ -98,95 +110,115 @@ def read_raw_tables(spark: SparkSession, source_dir: str, names: Iterable[str] =
     return out
 
 
-def read_exports(spark: SparkSession, source_dir: str, file_format: str = "parquet") -> dict[str, DataFrame]:
-    """The raw tables in ``source_dir``, from Parquet files or headered CSV exports (``file_format="csv"``)."""
+def read_exports(
+    spark: SparkSession, source_dir: str, file_format: str = "parquet", multi_line: bool = True
+) -> dict[str, DataFrame]:
+    """The raw tables in ``source_dir``, from Parquet files or headered CSV exports (``file_format="csv"``).
+
+    ``multi_line`` lets quoted CSV values hold line breaks, at the price of one task per file.
+    """
     if file_format not in ("parquet", "csv"):
         raise ValueError(f"exports are read as parquet or csv, not {file_format}")
-    raw = read_csv_tables(spark, source_dir) if file_format == "csv" else read_raw_tables(spark, source_dir)
+    raw = read_csv_tables(spark, source_dir, multi_line=multi_line) if file_format == "csv" else read_raw_tables(spark, source_dir)
     if not raw:
         raise FileNotFoundError(f"no exports in {source_dir}")
     return raw
 
 
 def with_source_position(df: DataFrame, name: str = "src_line") -> DataFrame:
-    """Add ``name`` = 1..n in file order to a frame read straight from files.
+    """Add ``name`` = 1..n in file order to rows read with their ``_PLACE``.
 
-    Must be applied directly to a scan: file path, block start and the row's
-    position inside its split identify where each line sat, and a distributed
-    numbering turns that into consecutive positions. Exact copies get
-    different positions here; staging treats them as separate lines.
+    File path, block start and the row's position inside its split identify
+    where each line sat, and a distributed numbering turns that into
+    consecutive positions. Exact copies get different positions here; staging
+    treats them as separate lines.
     """
     from tillwise.operators.ranking import number_rows
 
-    located = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    numbered = number_rows(located, [F.col("_file"), F.col("_block"), F.col("_row")], name)
-    return numbered.drop("_file", "_block", "_row")
+    return number_rows(df, [F.col(c) for c in _PLACE], name).drop(*_PLACE)
 
 
 def read_csv_tables(
-    spark: SparkSession, folder: str, files: dict[str, str] | None = None
+    spark: SparkSession, folder: str, files: dict[str, str] | None = None, multi_line: bool = True
 ) -> dict[str, DataFrame]:
     """Read the raw tables from headered CSV exports in ``folder``.
 
     ``files`` maps raw table names to file or folder names (default
-    ``<table>.csv``). Tables whose file is missing are left out. Files without
-    a ``src_line`` column get one from their line order.
+    ``<table>.csv``, or else a folder named after the table). Tables whose file
+    is missing are left out. Where a file has no ``src_line`` column, all lines
+    of the table get one from their order.
     """
-    files = files or {name: f"{name}.csv" for name in RAW_TABLES}
     out: dict[str, DataFrame] = {}
-    for name, file_name in files.items():
-        try:
-            df = read_csv_table(spark, f"{folder.rstrip('/')}/{file_name}", RAW_SCHEMAS.get(name))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                continue
-            raise
-        if "src_line" not in df.columns:
-            df = with_source_position(df)
-        out[name] = df
+    for name in files or RAW_TABLES:
+        for file_name in [files[name]] if files else [f"{name}.csv", name]:
+            try:
+                out[name] = read_csv_table(spark, f"{folder.rstrip('/')}/{file_name}", RAW_SCHEMAS.get(name), multi_line, position="src_line")
+                break
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                    raise
     return out
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files of a CSV dataset, those with the same first line together."""
+def files_by_header(spark: SparkSession, path: str) -> tuple[list[list[str]], int]:
+    """The files of a CSV dataset, those with the same first line together; and how many lines are no text."""
     lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    header = F.first(F.when(F.col("file_block_start") == 0, F.col("value")), ignorenulls=True)
+    no_text = ~F.is_valid_utf8("value") | F.contains("value", F.lit("\x00"))
+    files = lines.groupBy("file_path").agg(header.alias("header"), F.count_if(no_text).alias("no_text"))
     groups: dict[str, list[str]] = {}
-    for row in first.orderBy("file_path").collect():  # a row per file, which the driver lists anyway
+    broken = 0
+    for row in files.orderBy("file_path").collect():  # a row per file, which the driver lists anyway
         groups.setdefault(row.header, []).append(unquote(row.file_path))
-    return list(groups.values())
+        broken += row.no_text
+    return list(groups.values()), broken
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multi_line: bool = False,
+    strict: bool = False,
+    position: str | None = None,
 ) -> DataFrame:
     """Read a headered CSV dataset (a file or a folder of part files).
 
     Every field is read as text and then converted by column name. Each file is
     bound by its own header, so files may order their columns differently. With
     ``multi_line`` quoted values may hold line breaks, and a file is then read
-    by one task. Doubled quotes inside quoted fields are
-    unescaped and surrounding spaces inside values are kept. Unparseable values become NULL instead of failing the read.
-    Columns the schema does not name pass through as text.
+    by one task. Doubled quotes inside quoted fields are unescaped and
+    surrounding spaces inside values are kept. Unparseable values become NULL
+    instead of failing the read. Columns the schema does not name pass through
+    as text.
+
+    With ``strict``, lines that are no text fail at once, and records with more
+    or fewer fields than the header fail the job that reads them. ``position``
+    names a column that is filled from the order of lines unless all files have it.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("multiLine", multi_line)
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         # An unquoted empty field is NULL and a quoted one ("") is empty text:
         # a null marker that cannot occur in text keeps the two apart.
         .option("nullValue", "\u0000")
     )
-    parts = [normalize_columns(reader.csv(files)) for files in files_by_header(spark, path)]
-    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else normalize_columns(reader.csv(path))
+    groups, no_text = files_by_header(spark, path)
+    if strict and no_text:
+        raise MalformedExportError(f"{path}: {no_text} line(s) are not text")
+    row = F.monotonically_increasing_id()
+    place = [F.col(c).alias(name) for c, name in zip(("_metadata.file_path", "_metadata.file_block_start"), _PLACE)]
+    parts = [normalize_columns(reader.csv(files).select("*", *place, row.alias(_PLACE[2]))) for files in groups or [path]]
+    numbered = position is not None and not all(position in part.columns for part in parts)
+    parts = [part.drop(position or "") if numbered else part.drop(*_PLACE) for part in parts]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if numbered:
+        df = with_source_position(df, position)
     if schema is None:
         return df
     typed = [

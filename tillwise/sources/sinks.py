@@ -23,8 +23,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def data_path(root: str, name: str) -> str:
+    """The folder that holds the current version of table ``name``."""
+    return f"{table_path(root, name)}/version=current"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(data_path(root, name))
+
+
+def replace_table(df: DataFrame, root: str, name: str) -> int:
+    """Write ``df`` as the current version of table ``name``; returns its rows.
+
+    Spark writes the new files in a hidden folder of the job and puts that in
+    the place of the current version when all of them are complete, so a job
+    stopped while writing leaves the previous version readable. Only an empty
+    table is written straight to its place.
+    """
+    counted = Observation(f"publish:{name}")
+    new = df.observe(counted, F.count(F.lit(1)).alias("rows")).withColumn("version", F.lit("current"))
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table_path(root, name))
+    rows = int(counted.get["rows"])
+    if not rows:  # no new version took the place of the old one
+        df.limit(0).write.mode("overwrite").parquet(data_path(root, name))
+    return rows
 
 
 def publish(df: DataFrame, root: str, name: str, check: Check | None = None, stored: bool = False) -> int:
@@ -41,9 +63,7 @@ def publish(df: DataFrame, root: str, name: str, check: Check | None = None, sto
         if failed:
             detail = ", ".join(f"{r['check']}={r['violations']}" for r in failed)
             raise PublishError(f"{name}: {detail}; previous table kept")
-    counted = Observation(f"publish:{name}")
-    ready.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(table_path(root, name))
-    return int(counted.get["rows"])
+    return replace_table(ready, root, name)
 
 
 def export_csv(df: DataFrame, path: str) -> tuple[int, int]:

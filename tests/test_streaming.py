@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.helpers import rows
 from tillwise.plans import catalog, jobs, staging
 from tillwise.plans.model import DERIVED_TABLES
-from tillwise.sources.raw import RAW_TABLES, read_raw_table
+from tillwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, read_raw_table
 from tillwise.sources.sinks import read_table
-from tillwise.streaming.staged import ORDER_ITEMS, ORDERS, compact, latest_table, stream_daily_orders, stream_stage
+from tillwise.streaming.staged import ORDER_ITEMS, ORDERS, compact_tables, latest_table, stored_lines, stream_daily_orders, stream_stage
 
 
 def test_order_stream_with_restarts_equals_staging(spark, data_dir, scratch):
@@ -29,8 +29,7 @@ def test_order_stream_with_restarts_equals_staging(spark, data_dir, scratch):
         spark.createDataFrame(chunk, raw.schema).repartition(2).write.parquet(f"{src}/run={run}")
         stream_stage(spark, ORDERS, src, table, f"{root}/ckpt", max_files_per_trigger=1)
         if run == 1:
-            compact(spark, ORDERS, table, f"{root}/compacted")
-            table = f"{root}/compacted"
+            compact_tables(spark, {"stg_orders": (ORDERS, table)})
     got = latest_table(spark, ORDERS, table).select(*staging.ORDER_COLUMNS)
     assert rows(got.collect()) == rows(catalog.stg_orders(spark, sf).collect())
 
@@ -49,6 +48,33 @@ def test_item_stream_keeps_first_valid_price(spark, data_dir, scratch):
     assert rows(got.collect()) == rows(catalog.stg_order_items(spark, sf).collect())
 
 
+def test_compaction_changes_no_row_even_if_it_stops(spark, scratch):
+    source, root = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    table = {"stg_orders": (ORDERS, f"{root}/stg")}
+    line = lambda order, number: (order, f"c{number}", "delivered", "2022-01-01 10:00:00", None, None, None, None, dt.datetime(2022, 1, 1), number)
+
+    def stream(*lines):
+        spark.createDataFrame(lines, RAW_SCHEMAS["shop_orders"]).write.mode("append").parquet(source)
+        stream_stage(spark, ORDERS, source, f"{root}/stg", f"{root}/ckpt")
+
+    kept = lambda: {r.order_id: r.src_line for r in latest_table(spark, ORDERS, f"{root}/stg").collect()}
+    for number in range(5, 9):
+        stream(line("a", number), line(f"b{number}", 10 + number))
+    # what a run leaves that stopped while Spark was writing: files in the hidden folder of the job
+    stopped = f"{root}/stg-compacted/.spark-staging-stopped/through=2"
+    stored_lines(spark, f"{root}/stg").limit(1).drop("batch").write.parquet(stopped)
+    assert kept() == {"a": 5, "b5": 15, "b6": 16, "b7": 17, "b8": 18}
+    row = compact_tables(spark, table).first()
+    assert row.row_count == 5 and row.files_after < row.files_before
+    assert kept() == {"a": 5, "b5": 15, "b6": 16, "b7": 17, "b8": 18}
+    again = compact_tables(spark, table).first()
+    assert (again.row_count, again.files_before, again.files_after) == (5, row.files_after, row.files_after)
+    stream(line("a", 3), line("b5", 99))
+    stream(line("b6", 1))
+    compact_tables(spark, table)
+    assert kept() == {"a": 3, "b5": 15, "b6": 1, "b7": 17, "b8": 18}
+
+
 def test_daily_counts_follow_staged_orders(spark, data_dir, scratch):
     sf = str(data_dir / "sf0.001")
     raw = read_raw_table(spark, sf, "shop_orders")

@@ -6,7 +6,8 @@ The table is the best line per key of all batches: the valid line with the
 lowest source position wins, even when it arrives after a later one. A batch
 replayed after a restart overwrites only its own folder, so replays and exact
 copies change nothing, and the streaming checkpoint guarantees that no batch is
-skipped. ``compact`` joins many batches into one.
+skipped. ``compact`` joins the older batches into few files while streams and
+readers go on.
 
 Daily counts work alike: a batch stores what it changes (+1 for the day of a
 newly kept line, -1 for the day of the line it replaces), and the counts are
@@ -15,7 +16,8 @@ the sums of all changes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -59,9 +61,29 @@ def _batches(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
+def _numbers(df: DataFrame | None, partition: str) -> list[int]:
+    """The partition values of a stored table in ascending order, from its file names alone."""
+    found = (re.search(rf"/{partition}=(\d+)/", file) for file in (df.inputFiles() if df is not None else []))
+    return sorted({int(m[1]) for m in found if m})
+
+
+def stored_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    """The best lines of all batches with their ``batch``, or None before the first.
+
+    Batches that have been compacted are read from there, as lines of the last of them.
+    """
+    batches = _batches(spark, root)
+    through = max(_numbers(_batches(spark, f"{root}-compacted"), "through"), default=None)
+    if through is None:
+        return batches
+    joined = spark.read.parquet(f"{root}-compacted/through={through}").withColumn("batch", F.lit(through))
+    newer = [f"{root}/batch={n}" for n in _numbers(batches, "batch") if n > through]
+    return joined.unionByName(spark.read.option("basePath", root).parquet(*newer)) if newer else joined
+
+
 def latest_table(spark: SparkSession, spec: StagedStream, root: str) -> DataFrame | None:
     """The staged table after all batches so far, or None before the first."""
-    lines = _batches(spark, root)
+    lines = stored_lines(spark, root)
     return None if lines is None else keep_first(lines.drop("batch"), list(spec.keys))
 
 
@@ -74,14 +96,36 @@ def daily_counts(spark: SparkSession, root: str) -> DataFrame | None:
     return changes.groupBy("purchase_date").agg(*sums).where(F.col("orders") > 0)
 
 
-def compact(spark: SparkSession, spec: StagedStream, root: str, new_root: str) -> None:
-    """Write the table under ``root`` as a single batch under ``new_root``.
+def compact(spark: SparkSession, spec: StagedStream, root: str) -> None:
+    """Join all batches but the newest into few files in the folder ``<root>-compacted``.
+
+    The stream may run on: the newest batch, which a restart may write again, is
+    left alone. Readers open the joined batches once Spark has put all of them in
+    place, and until then the single ones, so a run that stops part-way changes
+    nothing. Superseded files are no longer opened but stay where they are.
+    """
+    through = max(_numbers(_batches(spark, f"{root}-compacted"), "through"), default=-1)
+    numbers = [n for n in _numbers(_batches(spark, root), "batch") if n > through]
+    if len(numbers) < 2:
+        return
+    lines = stored_lines(spark, root)
+    old = lines.where(F.col("batch") <= numbers[-2])
+    best = keep_first(old.drop("batch"), list(spec.keys)).coalesce(max(1, len(old.inputFiles()) - 1))
+    new = best.withColumn("through", F.lit(numbers[-2])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    new.partitionBy("through").parquet(f"{root}-compacted")
+
+
+def compact_tables(spark: SparkSession, tables: Mapping[str, tuple[StagedStream, str]]) -> DataFrame:
+    """``compact`` several tables, given as name: (stream, folder).
 
-    Run it while the stream is stopped, then continue the stream with the same
-    checkpoint location and ``new_root`` as its table.
+    Returns table_name, row_count and the files that a reader opens before and after.
     """
-    last = _batches(spark, root).agg(F.max("batch").alias("batch")).first()["batch"]
-    latest_table(spark, spec, root).write.parquet(f"{new_root}/batch={last}")
+    rows = []
+    for name, (spec, root) in tables.items():
+        before = len(stored_lines(spark, root).inputFiles())
+        compact(spark, spec, root)
+        rows.append((name, latest_table(spark, spec, root).count(), before, len(stored_lines(spark, root).inputFiles())))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, files_before bigint, files_after bigint")
 
 
 def merge_batch(
@@ -92,7 +136,7 @@ def merge_batch(
     own = f"{table_root}/batch={batch_id}"
     keep_first(batch, list(spec.keys)).write.mode("overwrite").parquet(own)
     if daily_root is not None:
-        earlier = spark.read.parquet(table_root).where(F.col("batch") < batch_id)
+        earlier = stored_lines(spark, table_root).where(F.col("batch") < batch_id)
         changes = _daily_changes(spark.read.parquet(own), earlier, spec.keys)
         changes.write.mode("overwrite").parquet(f"{daily_root}/batch={batch_id}")
 

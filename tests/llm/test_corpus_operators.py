@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -105,7 +106,7 @@ def test_a_clear_context_finds_identifiers_of_other_formats(spark):
     other = words(random.Random(4), 600)
     texts = [f"{' '.join(other[3 * i : 3 * i + 3])} call +1-555-123-{4000 + i} the" for i in range(100)]
     texts += ["call 555-123-4567 soon", "call x17 soon", "call (017) 555 7713, soon", "the 12 the other the 3 the", *["the one the other"] * 200, "call 3 soon", *["version 3 of it"] * 5]
-    assert learned_spans(spark, texts) == {100: ["555-123-4567"], 101: ["x17"], 102: ["017) 555 7713"], 304: ["3"]}
+    assert learned_spans(spark, texts) == {100: ["555-123-4567"], 101: ["x17"], 102: ["(017) 555 7713"], 304: ["3"]}
 
 
 def test_masking_keeps_the_rest_of_a_text(spark):
@@ -114,6 +115,37 @@ def test_masking_keeps_the_rest_of_a_text(spark):
     assert sorted(map(tuple, masked.collect())) == [(1, "é [EMAIL], [IP]!", "x"), (2, None, "y"), (3, "plain", None)]
 
 
+def test_rows_that_share_an_id_are_masked_by_their_own_text(spark):
+    known = [(1, f"client 10.20.{i}.7 logged in") for i in range(60)]
+    rows = [*known, (1, "client 10.20.999.7 logged in"), (1, "Nothing private stands in this text"), (None, "client 10.20.998.7 logged in")]
+    masked = private_data.redact_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in masked) == sorted(["client [IP] logged in"] * 60 + ["Nothing private stands in this text"] + ["client [ID] logged in"] * 2)
+
+
+def test_credentials_are_found_by_what_names_them(spark):
+    key = "0f" * 20  # made up
+    texts = [f'x token = "{key}" y', f"API_KEY: {key}", f"a {key} b", "token = short", 'password="onlylettersinthisone"', f"é\U0001f600 secret={key}, 10.0.0.1"]
+    masked = private_data.redact_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    hidden = ['x token = "[SECRET]" y', "API_KEY: [SECRET]", *texts[2:5], "é\U0001f600 secret=[SECRET], [IP]"]
+    assert [r.text for r in sorted(masked)] == hidden
+
+
+def test_spans_match_a_plain_search(spark):
+    rng = random.Random(9)
+    pieces = ["a@b.org", "x.y@z", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "+1 (017) 555-7713", "+12", "\U0001f600", "é", "word", "12-34", "@", "."]
+    texts = [None, "", *("".join(p + rng.choice([" ", "", ", ", "\n"]) for p in rng.choices(pieces, k=rng.randint(1, 80))) for _ in range(60)), "1.2.3.4 " * 3000]
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m, d: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m, d: 12 <= len(d) <= 19 and sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m, d: 9 <= len(d) <= 15),
+    }
+    for r in private_data.private_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        text = texts[r.doc_id] or ""
+        want = [(m.start(), k, m.end()) for k, (p, valid) in enumerate(kinds.values()) for m in re.finditer(p, text) if valid(m[0], re.sub("[^0-9]", "", m[0]))]
+        assert [(s.start, s.rank, s.end) for s in r.base] == sorted(want)
+
+
 def test_rules_keep_good_texts_and_drop_poor_ones(spark):
     rng = random.Random(1)
     good = [" ".join(words(rng, 80)) + "." for _ in range(60)]

@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns first, then identifiers learned from their contexts.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern and checked (ranges, Luhn sum, digit counts). They seed a bootstrap: a
-mention is such a match, or else a group of numbers or a word with a digit or
+pattern and checked (ranges, Luhn sum, digit counts), as are tokens, passwords and
+keys by what names them. They seed a bootstrap: a mention is such a match, or else a group of numbers or a word with a digit or
 an @, and its lexical patterns are the words before and after it. Patterns and mentions form a graph
 that Spark scores in turns; a mention becomes an ``id`` span when one of the
 patterns around it is held almost only by known identifiers. Everything is built from
@@ -27,29 +27,79 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-KINDS = (*PATTERNS, "id")
+#: A value given to something that is named like a credential.
+_SECRET_NAME = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
+_SECRET = rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?i)(?<=(?:{_SECRET_NAME})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?)[\w+/=-]++"
+KINDS = (*PATTERNS, "secret", "id")
 #: What may be an identifier of no fixed pattern: numbers in groups set apart by
 #: single blanks, or any word with a digit or an @.
 _GROUP = r"[(+]?+[0-9][0-9()-]*+"
 _CANDIDATE = rf"(?<!\S){_GROUP}(?: {_GROUP}(?=[^\s\p{{L}}\p{{N}}]*+(?!\S)))++|(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-_NO_WORD = r"[^\p{L}\p{M}\p{N}_]+"
-_NEAR = 100
-_PARTS = "array<struct<start:int,end:int,found:string>>"
-_FOUND = "array<struct<start:int,rank:int,end:int,found:string>>"
+#: Stands for a character of a known span: neither space nor part of a word.
+_HIDDEN = "\ue000"
+#: What separates words. Characters up to 255 are listed one by one, as regular
+#: expressions match listed ones many times faster than ranges.
+_NO_WORD = "[" + "".join(rf"\x{c:02X}" for c in range(256) if not (chr(c).isalnum() or chr(c) == "_")) + rf"\u2000-\u206F\u3000-\u303F{_HIDDEN}]+"
+_PARTS = "array<struct<gap:string,start:int,end:int,found:string>>"
+_FOUND = "array<struct<start:int,rank:int,end:int,found:string,left:string,right:string>>"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches with their positions. A last element without a match stands for the rest of the text."""
+    """All matches with their positions and the text before each: array of (gap, start, end, found).
+
+    A last element without a match stands for the rest of the text. Positions
+    are sums over all earlier parts. They are added up in blocks of about the
+    square root of their number, as an array that grows costs its length each time.
+    """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["end"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"))
+        span = F.struct(part["gap"].alias("gap"), start.alias("start"), end.alias("end"), part["found"].alias("found"))
         return F.struct(end.alias("end"), F.concat(state["parts"], F.array(span)).alias("parts"))
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(_PARTS).alias("parts"))
-    return F.aggregate(parts, start, add)["parts"]
+    def join(state: Column, block: Column) -> Column:
+        moved = F.struct(state["end"].alias("by"), block["parts"].alias("parts"))
+        return F.struct((state["end"] + block["end"]).alias("end"), F.concat(state["blocks"], F.array(moved)).alias("blocks"))
+
+    def blocks_of(parts: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        start = F.struct(F.lit(0).alias("end"), F.array().cast(_PARTS).alias("parts"))
+        return F.transform(F.sequence(F.lit(0), F.size(parts) - 1, size), lambda at: F.aggregate(F.slice(parts, at + 1, size), start, add))
+
+    def shift(block: Column) -> Column:
+        move = lambda p: F.struct(p["gap"].alias("gap"), (p["start"] + block["by"]).alias("start"), (p["end"] + block["by"]).alias("end"), p["found"].alias("found"))
+        return F.transform(block["parts"], move)
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<struct<by:int,parts:{_PARTS}>>").alias("blocks"))
+    # the outer array of one element gives the parts a name, so that they are found once
+    joined = F.transform(F.array(parts), lambda held: F.aggregate(blocks_of(held), start, join)["blocks"])
+    return F.flatten(F.transform(F.element_at(joined, 1), shift))
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), _NO_WORD), lambda w: w != "")
+
+
+def _spans(text: Column, pattern: str, kind: str, is_valid: Callable[[Column], Column], near: bool) -> Column:
+    """Matches that pass ``is_valid``, as ``_FOUND``; with ``near``, each has the words before and after it."""
+
+    def of(parts: Column) -> Column:
+        def span(m: Column, i: Column) -> Column:
+            if near:
+                words = _words(F.concat(F.coalesce(F.get(parts, i - 1)["found"], F.lit("")), m["gap"]))
+                after = F.get(parts, i + 1)
+                left = F.element_at(F.concat(F.array(F.lit(None).cast("string")), words), -1)
+                right = F.get(_words(F.concat(after["gap"], F.coalesce(after["found"], F.lit("")))), F.lit(0))
+            else:
+                left = right = F.lit(None).cast("string")
+            found = (m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), m["end"].alias("end"), m["found"].alias("found"))
+            return F.when(m["found"].isNotNull() & is_valid(m["found"]), F.struct(*found, left.alias("left"), right.alias("right")))
+
+        return F.filter(F.transform(parts, span), lambda m: m.isNotNull())
+
+    return F.element_at(F.transform(F.array(_matches(text, pattern)), of), 1)
 
 
 def _digits(found: Column) -> Column:
@@ -71,62 +121,65 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _checked(text: Column, kind: str) -> Column:
-    """Valid matches of one kind of data."""
-    rank = F.lit(KINDS.index(kind)).alias("rank")
-    valid = F.filter(_matches(text, PATTERNS[kind]), lambda s: s["found"].isNotNull() & _is_valid(kind, s["found"]))
-    return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), rank, s["end"].alias("end"), s["found"].alias("found")))
+def base_spans(text: Column, near: bool = False) -> Column:
+    """Checked pattern matches, ordered by start and kind: array of (start, rank, end, found, left, right).
 
-
-def base_spans(text: Column) -> Column:
-    """Checked pattern matches, ordered by start and kind: array of (start, rank, end, found); rank indexes ``KINDS``."""
+    ``rank`` indexes ``KINDS``; ``left`` and ``right`` are the words around a match if ``near`` is set.
+    """
     none = F.array().cast(_FOUND)
     has = {"email": text.contains("@")}
-    return F.array_sort(F.concat(*(F.when(has.get(k, text.rlike("[0-9]")), _checked(text, k)).otherwise(none) for k in PATTERNS)))
+    checked = lambda k: _spans(text, PATTERNS[k], k, lambda found: _is_valid(k, found), near)
+    return F.array_sort(F.concat(*(F.when(has.get(k, text.rlike("[0123456789]")), checked(k)).otherwise(none) for k in PATTERNS)))
+
+
+def secret_spans(text: Column, near: bool = False) -> Column:
+    """Values of tokens, passwords and keys: at least 16 characters with digits and letters."""
+    mixed = lambda found: found.rlike("[0-9]") & found.rlike("[A-Za-z]")
+    named = F.lower(text).rlike(f"(?:{_SECRET_NAME})[\"']?\\s{{0,3}}[=:]")
+    return F.when(named, _spans(text, _SECRET, "secret", mixed, near)).otherwise(F.array().cast(_FOUND))
 
 
 def _replaced(text: Column, spans: Column, write: Callable[[Column, Column], Column]) -> Column:
     """``text`` with each span replaced by ``write(span, start)``.
 
-    Where spans overlap, the later one starts where the earlier one ends.
+    Where spans overlap, the later one starts where the earlier one ends. Spans
+    are taken in blocks, each with its own piece of the text, as finding a
+    position takes as long as the text before it.
     """
+    size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(spans))).cast("int"))
+
+    def written(piece: Column, begin: Column, block: Column) -> Column:
+        def cut(state: Column, s: Column) -> Column:
+            start = F.greatest(s["start"], state["end"])
+            gap = F.substr(piece, state["end"] - begin + 1, start - state["end"])
+            return F.when(s["end"] <= state["end"], state).otherwise(F.struct(s["end"].alias("end"), F.concat(state["text"], gap, write(s, start)).alias("text")))
+
+        return F.aggregate(block, F.struct(begin.alias("end"), F.lit("").alias("text")), cut)["text"]
 
-    def cut(state: Column, s: Column) -> Column:
-        start = F.greatest(s["start"], state["end"])
-        gap = F.substr(text, state["end"] + 1, start - state["end"])
-        return F.when(s["end"] <= state["end"], state).otherwise(F.struct(s["end"].alias("end"), F.concat(state["text"], gap, write(s, start)).alias("text")))
+    def add(state: Column, at: Column) -> Column:
+        block = F.slice(spans, at + 1, size)
+        end = F.greatest(state["end"], F.array_max(F.transform(block, lambda s: s["end"])))
+        piece = F.array(F.substr(text, state["end"] + 1, end - state["end"]))
+        return F.struct(end.alias("end"), F.concat(state["texts"], F.transform(piece, lambda p: written(p, state["end"], block))).alias("texts"))
 
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    return F.aggregate(spans, start, cut, lambda state: F.when(state["end"] == 0, text).otherwise(F.concat(state["text"], F.substr(text, state["end"] + 1))))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("texts"))
+    whole = lambda state: F.concat(F.array_join(state["texts"], ""), F.substr(text, state["end"] + 1))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(F.sequence(F.lit(0), F.size(spans) - 1, size), start, add, whole))
 
 
-def _candidates(text: Column, base: Column) -> Column:
-    """Possible identifiers outside the pattern matches, without punctuation around them: array of (start, end, found)."""
-    hidden = _replaced(text, base, lambda s, start: F.repeat(F.lit("x"), s["end"] - start))
+def _candidates(text: Column, known: Column) -> Column:
+    """Possible identifiers outside the known spans, without punctuation around them, as ``_FOUND``."""
+    hidden = _replaced(text, known, lambda s, start: F.repeat(F.lit(_HIDDEN), s["end"] - start))
 
     def trim(m: Column) -> Column:
-        body = F.regexp_replace(m["found"], r"^[^\p{L}\p{N}+]++", "")
+        # a bracket stays if a group of digits in brackets begins a number
+        body = F.regexp_replace(m["found"], r"^(?:(?!\([0-9]++\)[ -]?[0-9])[^\p{L}\p{N}+])++", "")
         start = m["end"] - F.length(body)
         found = F.regexp_replace(body, r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$", "")
-        return F.struct(start.alias("start"), (start + F.length(found)).alias("end"), found.alias("found"))
+        return F.struct(start.alias("start"), m["rank"].alias("rank"), (start + F.length(found)).alias("end"), found.alias("found"), m["left"].alias("left"), m["right"].alias("right"))
 
-    apart = lambda m: m["found"].isNotNull() & ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    return F.filter(F.transform(F.filter(_matches(hidden, _CANDIDATE), apart), trim), lambda m: m["found"] != "")
-
-
-def _mentions(text: Column, base: Column) -> Column:
-    """Pattern matches (known) and candidates, each as a whole with the words before and after it."""
-
-    def near(m: Column, known: bool) -> Column:
-        before = F.substr(text, F.greatest(F.lit(1), m["start"] + 1 - _NEAR), F.least(F.lit(_NEAR), m["start"]))
-        after = F.substr(text, m["end"] + 1, F.lit(_NEAR))
-        words = lambda part: F.filter(F.split(F.lower(part), _NO_WORD), lambda w: w != "")
-        return F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), m["found"].alias("found"), F.lit(known).alias("known"),
-            F.get(F.reverse(words(before)), F.lit(0)).alias("left"), F.get(words(after), F.lit(0)).alias("right"),
-        )
-
-    return F.concat(F.transform(base, lambda m: near(m, True)), F.transform(_candidates(text, base), lambda m: near(m, False)))
+    apart = lambda found: ~found.contains(_HIDDEN)
+    return F.filter(F.transform(_spans(hidden, _CANDIDATE, "id", apart, near=True), trim), lambda m: m["found"] != "")
 
 
 def _telling_patterns(edges: DataFrame, texts: DataFrame, least_seeds: int) -> DataFrame:
@@ -136,7 +189,7 @@ def _telling_patterns(edges: DataFrame, texts: DataFrame, least_seeds: int) -> D
     (three standard deviations above its mean) puts beside so common a word:
     1 for a word that only occurs beside mentions, 0 for an article.
     """
-    words = texts.select(F.explode(F.split(F.lower("text"), _NO_WORD)).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("uses"))
+    words = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("uses"))
     words = checkpoint(words)
     all_uses = words.agg(F.sum("uses")).first()[0] or 0
     all_mentions = edges.agg(F.sum("times") / 2).first()[0] or 0
@@ -180,24 +233,33 @@ def _learned(mentions: DataFrame, texts: DataFrame, least_score: float, least_se
     return sure.select(place).union(unknown.join(mostly, "instance", "left_semi").select(place)).distinct()
 
 
+def _row_key() -> Column:
+    """Tells rows that share a doc_id, or have none, apart by their text. Equal rows have equal spans."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("row"), F.hash("text").alias("text"))
+
+
 def private_spans(docs: DataFrame, least_score: float = 0.8, least_seeds: int = 5, rounds: int = 3) -> DataFrame:
     """Spans of personal data in each document.
 
-    Returns doc_id, base (pattern matches) and learned (``id`` spans that
-    overlap none of them), both arrays of (start, rank, end, found). Null and
-    empty texts have none. Rows with the same doc_id are kept apart. Other
-    columns are ignored; an empty table gives an empty one.
+    Returns doc_id, key (of the row, see ``_row_key``), base (pattern matches),
+    secrets (credentials) and learned (``id`` spans that overlap none of them),
+    arrays of (start, rank, end, found, left, right). Null and empty texts have
+    none. Rows with the same doc_id are kept apart. Other columns are ignored;
+    an empty table gives an empty one.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = checkpoint(docs.select("doc_id", text.alias("text"), base_spans(text).alias("base")).select(
-        "doc_id", "base", F.when(F.col("text").rlike("[0-9@]"), _mentions(F.col("text"), F.col("base"))).alias("mentions"), F.monotonically_increasing_id().alias("row")
-    ))
-    listed = rows.select("row", F.inline("mentions"))
+    found = docs.select("doc_id", _row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.col("text")
+    found = found.withColumn("base", base_spans(text, near=True)).withColumn("secrets", secret_spans(text, near=True))
+    known = F.array_sort(F.concat("base", "secrets"))
+    unknown = F.when(text.rlike("[0123456789@]"), _candidates(text, known)).otherwise(F.array().cast(_FOUND))
+    rows = checkpoint(found.select("doc_id", "key", "base", "secrets", unknown.alias("unknown"), F.monotonically_increasing_id().alias("row")))
+    listed = rows.select("row", F.inline(F.concat("base", "secrets", "unknown"))).withColumn("known", F.col("rank") < KINDS.index("id")).drop("rank")
     new = _learned(listed, docs.select("text"), least_score, least_seeds, rounds)
-    span = F.struct("start", F.lit(KINDS.index("id")).alias("rank"), "end", "found")
+    no_word = F.lit(None).cast("string")
+    span = F.struct("start", F.lit(KINDS.index("id")).alias("rank"), "end", "found", no_word.alias("left"), no_word.alias("right"))
     new = new.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("learned"))
     none = F.array().cast(_FOUND)
-    return rows.join(new, "row", "left").select("doc_id", "base", F.coalesce("learned", none).alias("learned"))
+    return rows.join(new, "row", "left").select("doc_id", "key", "base", "secrets", F.coalesce("learned", none).alias("learned"))
 
 
 def _written(spans: Column) -> Column:
@@ -207,15 +269,16 @@ def _written(spans: Column) -> Column:
 
 
 def private_data_report(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (of the written pattern matches), spans, n_id."""
+    """Per document: doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (of the written pattern matches), spans, n_id, n_secret."""
     found = private_spans(docs)
     count = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
     return found.select(
         "doc_id",
         *(count(rank).alias(f"n_{kind}") for rank, kind in enumerate(PATTERNS)),
         F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
-        _written(F.array_sort(F.concat("base", "learned"))).alias("spans"),
+        _written(F.array_sort(F.concat("base", "secrets", "learned"))).alias("spans"),
         F.size("learned").cast("long").alias("n_id"),
+        F.size("secrets").cast("long").alias("n_secret"),
     )
 
 
@@ -224,13 +287,14 @@ def redact_private_data(docs: DataFrame) -> DataFrame:
 
     All columns stay; texts without spans, nulls included, stay as they are.
     Where spans overlap, the earlier one is replaced as a whole and the later
-    one from where it ends. Learned spans are looked up by doc_id, so rows that
-    share a doc_id share them.
+    one from where it ends. Rows that share a doc_id are masked each by the
+    spans of its own text.
     """
-    learned = private_spans(docs).filter(F.size("learned") > 0).groupBy("doc_id").agg(F.flatten(F.collect_set("learned")).alias("learned"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(learned, "doc_id", "left")
+    learned = private_spans(docs).filter(F.size("learned") > 0).dropDuplicates(["key"]).select("key", "learned")
+    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("key")).join(learned, "key", "left")
     text = F.col("row.text")
-    spans = F.array_sort(F.concat(base_spans(F.coalesce(text, F.lit(""))), F.coalesce("learned", F.array().cast(_FOUND))))
+    whole_text = F.coalesce(text, F.lit(""))
+    spans = F.array_sort(F.concat(base_spans(whole_text), secret_spans(whole_text), F.coalesce("learned", F.array().cast(_FOUND))))
     label = lambda s: F.element_at(F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS)), s["rank"] + 1)
     whole = _replaced(text, spans, lambda s, start: label(s))
     return rows.select(*(whole.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

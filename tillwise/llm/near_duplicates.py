@@ -226,6 +226,16 @@ def _only_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return near.filter(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("doc_id", "text")
 
 
+def _spread(info: DataFrame, found: DataFrame) -> DataFrame:
+    """``info`` joined to ``found`` by set_key. Sets with over a thousandth of all rows, of which
+    there are under a thousand, are sent to their copies, so that no task has to take all of these.
+    """
+    rows = found.agg(F.sum("copies")).first()[0] or 0
+    frequent = F.broadcast(found.where(F.col("copies") * 1000 > rows))
+    rest = info.join(frequent, "set_key", "left_anti").join(found, "set_key")
+    return info.join(frequent, "set_key").unionByName(rest)
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard index of percent / 100 or more.
 
@@ -247,7 +257,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         lengths[row.block] = np.frombuffer(row.counts, np.uint8)
     shared = spark.sparkContext.broadcast(lengths.ravel())
 
-    classes = info.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"))
+    classes = info.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
     entries = docs.mapInArrow(_short_lists(width, percent, shared), "shingle long, set_key long, size int")
     lists = entries.repartition("shingle").sortWithinPartitions("shingle", "set_key")
     met = lists.mapInArrow(_meetings(percent), "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
@@ -261,6 +271,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = texts.groupBy("component", "i", "j").applyInArrow(_search_cell(width, percent), "u long, v long")
 
     groups = smallest_reachable(links).withColumnRenamed("node", "first_id")
-    found = classes.select("set_key", "first_id").join(groups, "first_id", "left")
-    found = found.select("set_key", F.coalesce("component", "first_id").alias("component_id"))
-    return info.join(found, "set_key").select("doc_id", "n_shingles", "component_id")
+    found = classes.select("set_key", "first_id", "copies").join(groups, "first_id", "left")
+    found = checkpoint(found.select("set_key", F.coalesce("component", "first_id").alias("component_id"), "copies"))
+    return _spread(info, found).select("doc_id", "n_shingles", "component_id")

@@ -31,16 +31,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     Rows are told apart by doc_id and text, so rows that share a doc_id are
     judged each by its own text, and of equal ones a single row stays.
     """
-    keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    row_key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("row_key")
+    keyed = docs.select(F.struct("*").alias("row"), row_key)
     known = keyed.filter("row_key is not null")
-    groups = near_duplicate_groups(known.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = near_duplicate_groups(known.select(F.col("row_key").alias("doc_id"), "row.text"))
     groups = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
-    groups = checkpoint(groups.join(known.select("row_key", F.col("doc_id").alias("id")).distinct(), "row_key"))
+    groups = checkpoint(groups.join(known.select("row_key", F.col("row.doc_id").alias("id")).distinct(), "row_key"))
     first = groups.groupBy("component_id").agg(F.min(F.struct("id", "row_key", "copies")).alias("first")).select("first.*")
     dropped = groups.join(first, "row_key", "left_anti").select("row_key")
     repeated = first.filter("copies > 1").select("row_key")
     single = keyed.join(dropped.union(repeated), "row_key", "left_anti")
-    return single.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(docs.columns)
+    return single.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select("row.*")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ SQL functions. Positions are code points, ends exclusive.
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,12 @@ from tillwise.operators.storage import checkpoint
 #: Patterns in order of precedence at the same start. Loops are possessive, so
 #: a long run of digits or dots neither backtracks nor exhausts the stack. An
 #: address is only tried where a run of its characters starts or a match ended.
+#: Characters are listed one by one where patterns look at every character, as
+#: regular expressions match listed ones many times faster than ranges.
+_HOST = ascii_letters + digits + "-"
+_USER = "._%+" + _HOST
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "email": rf"(?:\G|(?<![{_USER}]))[{_USER}]++@[{_HOST}]++(?:\.[{_HOST}]++)++",
     "ip": r"[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
@@ -34,12 +39,14 @@ KINDS = (*PATTERNS, "secret", "id")
 #: What may be an identifier of no fixed pattern: numbers in groups set apart by
 #: single blanks, or any word with a digit or an @.
 _GROUP = r"[(+]?+[0-9][0-9()-]*+"
-_CANDIDATE = rf"(?<!\S){_GROUP}(?: {_GROUP}(?=[^\s\p{{L}}\p{{N}}]*+(?!\S)))++|(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+_SPACE = r" \t\n\x0B\f\r"
+_START = rf"(?<![^{_SPACE}])"
+_CANDIDATE = rf"{_START}{_GROUP}(?: {_GROUP}(?=[^\s\p{{L}}\p{{N}}]*+(?!\S)))++|{_START}[^{_SPACE}{digits}@]*+[{digits}@][^{_SPACE}]*+"
 #: Stands for a character of a known span: neither space nor part of a word.
 _HIDDEN = "\ue000"
-#: What separates words. Characters up to 255 are listed one by one, as regular
-#: expressions match listed ones many times faster than ranges.
+#: What separates words.
 _NO_WORD = "[" + "".join(rf"\x{c:02X}" for c in range(256) if not (chr(c).isalnum() or chr(c) == "_")) + rf"\u2000-\u206F\u3000-\u303F{_HIDDEN}]+"
+_WORD = "[^" + _NO_WORD[1:]
 _PARTS = "array<struct<gap:string,start:int,end:int,found:string>>"
 _FOUND = "array<struct<start:int,rank:int,end:int,found:string,left:string,right:string>>"
 
@@ -88,10 +95,11 @@ def _spans(text: Column, pattern: str, kind: str, is_valid: Callable[[Column], C
     def of(parts: Column) -> Column:
         def span(m: Column, i: Column) -> Column:
             if near:
-                words = _words(F.concat(F.coalesce(F.get(parts, i - 1)["found"], F.lit("")), m["gap"]))
+                first = lambda near: F.regexp_extract(near, _WORD, 0)
                 after = F.get(parts, i + 1)
-                left = F.element_at(F.concat(F.array(F.lit(None).cast("string")), words), -1)
-                right = F.get(_words(F.concat(after["gap"], F.coalesce(after["found"], F.lit("")))), F.lit(0))
+                before = F.concat(F.coalesce(F.get(parts, i - 1)["found"], F.lit("")), m["gap"])
+                left = F.lower(F.reverse(first(F.reverse(before))))
+                right = F.lower(first(F.concat(after["gap"], F.coalesce(after["found"], F.lit("")))))
             else:
                 left = right = F.lit(None).cast("string")
             found = (m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), m["end"].alias("end"), m["found"].alias("found"))
@@ -135,7 +143,8 @@ def base_spans(text: Column, near: bool = False) -> Column:
 def secret_spans(text: Column, near: bool = False) -> Column:
     """Values of tokens, passwords and keys: at least 16 characters with digits and letters."""
     mixed = lambda found: found.rlike("[0-9]") & found.rlike("[A-Za-z]")
-    named = F.lower(text).rlike(f"(?:{_SECRET_NAME})[\"']?\\s{{0,3}}[=:]")
+    assigned = text.contains("=") | text.contains(":")
+    named = assigned & F.lower(text).rlike(f"(?:{_SECRET_NAME})[\"']?\\s{{0,3}}[=:]")
     return F.when(named, _spans(text, _SECRET, "secret", mixed, near)).otherwise(F.array().cast(_FOUND))
 
 
@@ -215,7 +224,7 @@ def _learned(mentions: DataFrame, texts: DataFrame, least_score: float, least_se
     shape = F.regexp_replace(F.regexp_replace("found", "[0-9]+", "9"), r"\p{L}+", "a")
     mentions = mentions.withColumn("instance", F.xxhash64("found")).withColumn("shape", F.xxhash64(shape))
     sides = F.explode(F.array(F.struct(F.lit("before").alias("side"), F.col("left").alias("word")), F.struct(F.lit("after").alias("side"), F.col("right").alias("word"))))
-    placed = mentions.withColumn("context", sides).filter("context.word is not null").withColumn("pattern", F.xxhash64("context"))
+    placed = mentions.withColumn("context", sides).filter("context.word <> ''").withColumn("pattern", F.xxhash64("context"))
     edges = placed.groupBy("instance", "shape", "pattern", F.xxhash64("context.word").alias("word")).agg(F.max("known").alias("known"), F.count("*").alias("times"))
     edges = checkpoint(edges)
     shapes = edges.groupBy("shape").agg((F.count_if("known") / (F.count("*") + 1)).alias("likeness"))
@@ -250,8 +259,8 @@ def private_spans(docs: DataFrame, least_score: float = 0.8, least_seeds: int =
     found = docs.select("doc_id", _row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     text = F.col("text")
     found = found.withColumn("base", base_spans(text, near=True)).withColumn("secrets", secret_spans(text, near=True))
-    known = F.array_sort(F.concat("base", "secrets"))
-    unknown = F.when(text.rlike("[0123456789@]"), _candidates(text, known)).otherwise(F.array().cast(_FOUND))
+    found = found.withColumn("known", F.array_sort(F.concat("base", "secrets")))
+    unknown = F.when(text.rlike("[0123456789@]"), _candidates(text, F.col("known"))).otherwise(F.array().cast(_FOUND))
     rows = checkpoint(found.select("doc_id", "key", "base", "secrets", unknown.alias("unknown"), F.monotonically_increasing_id().alias("row")))
     listed = rows.select("row", F.inline(F.concat("base", "secrets", "unknown"))).withColumn("known", F.col("rank") < KINDS.index("id")).drop("rank")
     new = _learned(listed, docs.select("text"), least_score, least_seeds, rounds)

@@ -207,6 +207,49 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
 
 
+def clustered(n: int, seed: int = 4) -> np.ndarray:
+    """Vectors around centres, a hundred each."""
+    rng = np.random.default_rng(seed)
+    return np.repeat(rng.normal(size=(n // 100, 24)), 100, 0) + rng.normal(size=(n, 24)) * 0.4
+
+
+def test_default_search_meets_most_neighbours(spark):
+    vectors = clustered(3000)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist())], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = {(q, i) for q in range(0, 3000, 50) for i in [i for i in np.argsort(-(unit @ unit[q])).tolist() if i != q][:5]}
+    assert len(found & true) >= 0.9 * len(true)
+
+
+def test_larger_tables_are_searched_in_smaller_parts():
+    shares = []
+    for n in (2_000, 20_000):
+        vectors = clustered(n)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        tree = neighbours.fit_tree(unit)
+        at = tree.place(unit)
+        queries = unit[:: n // 100]
+        near = np.argsort(-(queries @ unit.T), axis=1)[:, 1:6]
+        wanted = [(q, int(at[i])) for q, row in enumerate(near) for i in row]
+        plan = neighbours.plan_search(tree, np.bincount(at, minlength=len(tree.children)).astype(float), queries, wanted, 0.95)
+        assert (plan.within[at] == plan.tree.place(unit)).all()
+        opened = [set(list(plan.tree.leaves(q))[: plan.opened]) for q in queries]
+        assert sum(plan.within[leaf] in opened[q] for q, leaf in wanted) >= 0.95 * len(wanted)
+        shares.append(plan.met / n)
+    assert shares[1] < shares[0]
+
+
+def test_large_leaves_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_BLOCK_ROWS", 7)
+    vectors = np.random.default_rng(8).normal(size=(300, 6))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, every=10, recall=1.0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = {q: [i for i in np.argsort(-(unit @ unit[q])).tolist() if i != q][:5] for q in range(0, 300, 10)}
+    assert {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in true} == true
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicate_groups, private_data.private_data_report, private_data.redact_private_data,
     quality_rules.quality_verdicts, quality_rules.keep_good_documents, mixing.mix_sources, language_model.language_scores,

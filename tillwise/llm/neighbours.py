@@ -5,7 +5,8 @@ A query walks the tree best bin first: a priority queue holds the branches not
 taken yet, and the most similar one is always opened next. How many leaves a
 search opens is calibrated: the true neighbours of some queries are found by
 comparing them with all vectors, and leaves are added until enough of those
-neighbours would have been met.
+neighbours would have been met. The same queries tell how fine the leaves should
+be: many small ones where vectors cluster, few large ones where they do not.
 
 Equal vectors are searched once. Of each group of copies only the smallest ids
 can be among anyone's nearest, so a frequent vector costs no more than others.
@@ -14,6 +15,8 @@ can be among anyone's nearest, so a frequent vector costs no more than others.
 from __future__ import annotations
 
 import heapq
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,17 +34,33 @@ SAMPLE_ROWS = 20_000
 CALIBRATION_QUERIES = 200
 _BRANCHES = 8
 _LEAF_SAMPLE = 40
-#: Larger samples are split only until a leaf holds this part of them, so a query opens as many leaves in any table.
-_LEAF_PARTS = 128
+#: Numbers of parts into which leaves may divide the sample; the cheapest to search is taken.
+_LEAF_PARTS = (8, 32, 128, 512)
+#: Sending a query to a leaf takes about as long as comparing it with this many vectors.
+_VISIT_COST = 200
+#: Vectors, and queries, that one task compares at most.
 _BLOCK_ROWS = 20_000
 
 
 @dataclass
 class Tree:
-    """Nodes by number: centres of the children, and the children's numbers; a leaf has none."""
+    """Nodes by number: centres of the children, the children's numbers (a leaf has none), and vectors of the sample.
+
+    Children have larger numbers than their parent.
+    """
 
     centres: list[np.ndarray] = field(default_factory=list)
     children: list[list[int]] = field(default_factory=list)
+    held: list[int] = field(default_factory=list)
+
+    def coarser(self, enough: int) -> tuple[Tree, np.ndarray]:
+        """The tree without splits of nodes that hold at most ``enough``, and the leaf that each old node is in."""
+        within, children = np.arange(len(self.children)), list(self.children)
+        for node, below in enumerate(self.children):
+            if self.held[node] <= enough:
+                within[below] = within[node]
+                children[node] = []
+        return Tree(self.centres, children, self.held), within
 
     def leaves(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, best bin first."""
@@ -69,12 +88,11 @@ class Tree:
 def fit_tree(sample: np.ndarray, seed: int = 1) -> Tree:
     """Split unit vectors by spherical k-means again and again, until leaves are small."""
     draw = np.random.default_rng(seed)
-    tree = Tree([np.zeros((0, sample.shape[1]))], [[]])
+    tree = Tree([np.zeros((0, sample.shape[1]))], [[]], [len(sample)])
     todo = [(0, sample)]
-    enough = max(_LEAF_SAMPLE, len(sample) // _LEAF_PARTS)
     while todo:
         node, held = todo.pop()
-        if len(held) <= enough:
+        if len(held) <= _LEAF_SAMPLE:
             continue
         centres = held[draw.choice(len(held), _BRANCHES, replace=False)]
         for _ in range(10):
@@ -91,9 +109,41 @@ def fit_tree(sample: np.ndarray, seed: int = 1) -> Tree:
             todo.append((len(tree.children), held[nearest == k]))
             tree.centres.append(np.zeros((0, sample.shape[1])))
             tree.children.append([])
+            tree.held.append(int((nearest == k).sum()))
     return tree
 
 
+@dataclass(frozen=True)
+class Search:
+    """How to search a table: the tree, the leaf that each node of the fitted tree is in, leaves to open, and the mean number of vectors met."""
+
+    tree: Tree
+    within: np.ndarray
+    opened: int
+    met: float
+
+
+def plan_search(tree: Tree, sizes: np.ndarray, queries: np.ndarray, wanted: list[tuple[int, int]], recall: float) -> Search:
+    """The cheapest way to meet the share ``recall`` of the wanted neighbours.
+
+    ``sizes`` has the vectors of the whole table by node, ``queries`` are unit
+    vectors, and ``wanted`` pairs a query's number with the node of a true neighbour.
+    """
+    best, least = None, float("inf")
+    for parts in _LEAF_PARTS:
+        coarse, within = tree.coarser(tree.held[0] // parts)
+        size = np.bincount(within, sizes, len(sizes))
+        orders = [list(coarse.leaves(q)) for q in queries]
+        places = [{leaf: n for n, leaf in enumerate(order, 1)} for order in orders]
+        needed = sorted(places[q][within[node]] for q, node in wanted)
+        opened = needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else 1
+        met = np.array([size[order[:opened]].sum() for order in orders]).mean()
+        visits = np.array([np.ceil(size[order[:opened]] / _BLOCK_ROWS).sum() for order in orders]).mean()
+        if (cost := met + _VISIT_COST * visits) < least:
+            best, least = Search(coarse, within, opened, float(met)), cost
+    return best
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as rows in double precision."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -179,13 +229,17 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, recall:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (q, ids[r], score, leaves[r])], ["query", "candidate", "score", "leaf"])
 
     true = placed.mapInArrow(compare, "query long, candidate long, score double, leaf long")
-    orders = [{leaf: n for n, leaf in enumerate(tree.leaves(v))} for v in _unit(tried_vectors)]
-    needed = sorted(orders[r.query][r.leaf] + 1 for r in _best(true, "query", k + 1).collect() if r.candidate != tried_ids[r.query])
-    opened = needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else 1
+    wanted = [(r.query, r.leaf) for r in _best(true, "query", k + 1).collect() if r.candidate != tried_ids[r.query]]
+    sizes = np.zeros(len(tree.children))
+    for r in placed.groupBy("leaf").count().collect():  # a row per leaf
+        sizes[r.leaf] = r["count"]
+    plan = plan_search(tree, sizes, _unit(tried_vectors), wanted, recall)
+    shared_plan = spark.sparkContext.broadcast(plan)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, opened = shared_plan.value.tree, shared_plan.value.opened
         for batch in batches:
-            leaves = [[leaf for leaf, _ in zip(shared.value.leaves(v), range(opened))] for v in _unit(_matrix(batch.column("embedding")))] if batch.num_rows else []
+            leaves = [list(itertools.islice(tree.leaves(v), opened)) for v in _unit(_matrix(batch.column("embedding")))] if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], [*batch.schema.names, "leaves"])
 
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
@@ -195,12 +249,18 @@ def nearest_neighbours(vectors: DataFrame, every: int = 50, k: int = 5, recall:
             q, r, score = nearest_rows(_matrix(asking.column("embedding")), _matrix(held.column("embedding")), ids, k + 1)
         return pa.table({"query": names[q], "candidate": ids[r], "score": score})
 
-    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / _BLOCK_ROWS).cast("int").alias("blocks")).collect()  # a row per leaf
-    blocks = lambda: F.broadcast(spark.createDataFrame(sizes, "leaf long, blocks int"))
-    dealt = placed.join(blocks(), "leaf").withColumn("block", F.pmod(F.xxhash64("candidate"), F.col("blocks")).cast("int"))
-    visits = queries.mapInArrow(visit, f"query long, embedding {kind}, leaves array<long>").withColumn("leaf", F.explode("leaves")).drop("leaves")
-    visits = visits.join(blocks(), "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = visits.groupBy("leaf", "block").cogroup(dealt.groupBy("leaf", "block")).applyInArrow(search, "query long, candidate long, score double")
+    visits = checkpoint(queries.mapInArrow(visit, f"query long, embedding {kind}, leaves array<long>"))
+    asks = {r.leaf: r["count"] for r in visits.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect()}
+    totals = np.bincount(plan.within, sizes, len(sizes))
+    nodes = [(n, int(leaf), math.ceil(totals[leaf] / _BLOCK_ROWS), math.ceil(asks[leaf] / _BLOCK_ROWS)) for n, leaf in enumerate(plan.within.tolist()) if sizes[n] and leaf in asks]
+    cells = spark.createDataFrame(nodes, "node long, leaf long, blocks int, parts int")
+    numbers = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    number = lambda key, count: F.pmod(F.xxhash64(key), F.col(count)).cast("int")
+    dealt = placed.withColumnRenamed("leaf", "node").join(F.broadcast(cells), "node").withColumn("block", number("candidate", "blocks")).withColumn("part", numbers("parts"))
+    asking = visits.select("query", "embedding", F.explode("leaves").alias("leaf")).join(F.broadcast(cells.drop("node").distinct()), "leaf")
+    asking = asking.withColumn("part", number("query", "parts")).withColumn("block", numbers("blocks"))
+    cell, columns = ("leaf", "block", "part"), ("embedding", "leaf", "block", "part")
+    met = asking.select("query", *columns).groupBy(*cell).cogroup(dealt.select("candidate", *columns).groupBy(*cell)).applyInArrow(search, "query long, candidate long, score double")
 
     near = _best(met, "query", k + 1).join(distinct.select("candidate", "ids"), "candidate").select("query", "score", F.explode("ids").alias("candidate"))
     near = asked.select("query_id", "query").join(near, "query").filter("candidate <> query_id")

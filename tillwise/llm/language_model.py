@@ -6,6 +6,8 @@ their last bytes. Within a class, words have their smoothed share of the
 training counts, and one share is left for unseen words, so the probabilities of
 all tokens add up to one.
 
+The more words the corpus has, the more of them have an outcome of their own.
+
 The outcome's score is the product of its vector with a weighted sum of the
 vectors of the tokens before it, plus a bias. Replicas train in numpy where the
 documents are, each text once, and are averaged by Spark after every round.
@@ -14,6 +16,7 @@ Scoring normalises over all outcomes with batched matrix products.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +28,9 @@ from pyspark.sql import functions as F
 from tillwise.llm.word_hashes import slices, span_hashes, text_bytes, word_spans
 from tillwise.operators.storage import checkpoint
 
+#: Words with an outcome of their own at least; in large vocabularies their number grows with the square root.
 FREQUENT = 128
+_ROOTS_PER_WORD = 5
 CLASSES = 256
 CONTEXT = 4
 WIDTH = 16
@@ -50,6 +55,11 @@ class Counts:
     counts: np.ndarray
     outcome_counts: np.ndarray
 
+    @property
+    def own_outcomes(self) -> int:
+        """Outcomes that stand for one word; those of the classes come after them."""
+        return len(self.outcome_counts) - CLASSES
+
 
 def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 1
@@ -84,16 +94,17 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def _gather(vocabulary: DataFrame) -> Counts:
-    """What every worker needs of the counts; all of it has a fixed bound."""
+    """What every worker needs of the counts: ``SHARED_WORDS`` and two numbers per outcome at most."""
     all_of = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    totals, words, outcomes = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros(FREQUENT + CLASSES)
+    own = max(FREQUENT, math.isqrt(all_of.words) // _ROOTS_PER_WORD)
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(own).toPandas()
+    totals, words, outcomes = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros(own + CLASSES)
     outcomes[: len(top)] = top.n
     for r in vocabulary.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         totals[r.kind], words[r.kind] = r.n, r.words
     np.subtract.at(totals, top.kind.to_numpy(int), top.n.to_numpy(float))
     np.subtract.at(words, top.kind.to_numpy(int), 1)
-    outcomes[FREQUENT:] = totals
+    outcomes[own:] = totals
     level = F.floor(4 * F.log2("n"))
     least, held = 1 << 62, 0
     for r in vocabulary.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("level")).collect():
@@ -116,16 +127,16 @@ def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _outcomes(words: np.ndarray, kinds: np.ndarray, counts: Counts) -> np.ndarray:
     order = np.argsort(counts.frequent)
     at, is_there = _find(words, counts.frequent[order])
-    return np.where(is_there, order[at] if len(order) else 0, FREQUENT + kinds)
+    return np.where(is_there, order[at] if len(order) else 0, counts.own_outcomes + kinds)
 
 
-def _contexts(outcomes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The outcomes before each token, nearest first; a last outcome stands for the text's start."""
+def _contexts(outcomes: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
+    """The outcomes before each token, nearest first; ``start`` stands for the text's start."""
     place = np.arange(len(outcomes)) - np.repeat(bounds[:-1], np.diff(bounds))
-    before = np.full((len(outcomes), CONTEXT), FREQUENT + CLASSES, np.int64)
+    before = np.full((len(outcomes), CONTEXT), start, np.int64)
     for k in range(CONTEXT):
         before[k + 1 :, k] = outcomes[: len(outcomes) - k - 1] if k + 1 < len(outcomes) else 0
-        before[place <= k, k] = FREQUENT + CLASSES
+        before[place <= k, k] = start
     return before
 
 
@@ -134,9 +145,9 @@ def new_model(counts: Counts) -> dict[str, np.ndarray]:
     draw = np.random.default_rng(7)
     share = (counts.outcome_counts + 0.5) / (counts.outcome_counts.sum() + 0.5 * len(counts.outcome_counts))
     return {
-        "context": draw.normal(0, 0.3, (FREQUENT + CLASSES + 1, WIDTH)).astype(np.float32),
+        "context": draw.normal(0, 0.3, (len(share) + 1, WIDTH)).astype(np.float32),
         "weight": np.full((CONTEXT, WIDTH), 1 / CONTEXT, np.float32),
-        "target": np.column_stack([draw.normal(0, 0.1, (FREQUENT + CLASSES, WIDTH)), np.log(share)]).astype(np.float32),
+        "target": np.column_stack([draw.normal(0, 0.1, (len(share), WIDTH)), np.log(share)]).astype(np.float32),
     }
 
 
@@ -194,7 +205,7 @@ def _train_round(docs: DataFrame, model: dict[str, np.ndarray], counts, rate: fl
                 words, kinds, bounds = tokens(batch.column("text"))
                 outcomes = _outcomes(words, kinds, counts.value)
                 order = np.random.default_rng(len(words)).permutation(len(words))
-                yield outcomes[order], _contexts(outcomes, bounds)[order]
+                yield outcomes[order], _contexts(outcomes, bounds, len(noise))[order]
 
         if seen := train_replica(own, prepared(), noise, rate, 11):
             flat = np.concatenate([v.ravel() for v in own.values()]).astype(np.float64)
@@ -239,8 +250,8 @@ def _score(counts, model: dict[str, np.ndarray]):
             outcomes = _outcomes(words, kinds, known)
             at, there = _find(words, known.words)
             share = np.where(there, np.log10((known.counts[at] if len(known.counts) else 0) + 0.5), 0.0)
-            rare_class = outcomes >= FREQUENT
-            scores = outcome_log10(model, outcomes, _contexts(outcomes, bounds)) + np.where(rare_class, share - in_class[kinds], 0)
+            rare_class = outcomes >= known.own_outcomes
+            scores = outcome_log10(model, outcomes, _contexts(outcomes, bounds, len(known.outcome_counts))) + np.where(rare_class, share - in_class[kinds], 0)
             sums = [np.add.reduceat(x, bounds[:-1]) for x in (there.astype(np.int64), share - base, scores)]
             rare = [np.unique(words[a:b][~there[a:b]].view(np.int64), return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])]
             lists = [[{"word": w, "times": t} for w, t in zip(ws.tolist(), ts.tolist())] for ws, ts in rare]

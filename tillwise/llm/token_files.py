@@ -16,6 +16,7 @@ then renamed, so a repeated task replaces it by the same bytes.
 from __future__ import annotations
 
 import itertools
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -57,22 +58,22 @@ class TextEncoder:
 
     def _add(self, pieces: list[str]) -> None:
         """Learn the ids of new pieces. ASCII letters need no normalising, so they go to the model directly."""
-        known, model, dtype, slow = self.known, self.tokenizer.model, self.dtype, []
+        model, plain, other = self.tokenizer.model, [], []
         for piece in pieces:
-            if piece.isascii() and piece.isalpha():
-                known[piece] = np.array([t.id for t in model.tokenize(piece.lower())], dtype).tobytes()
-            else:
-                slow.append(piece)
-        for piece, found in zip(slow, self.tokenizer.encode_batch_fast(slow, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, dtype).tobytes()
+            (plain if piece.isascii() and piece.isalpha() else other).append(piece)
+        ids = [[t.id for t in model.tokenize(piece.lower())] for piece in plain]
+        ids += [found.ids for found in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        stored = np.fromiter(itertools.chain.from_iterable(ids), self.dtype).tobytes()
+        ends = itertools.accumulate((len(i) * self.dtype.itemsize for i in ids), initial=0)
+        self.known.update((piece, stored[a:b]) for piece, (a, b) in zip(plain + other, itertools.pairwise(ends)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as they are stored."""
         known = self.known
         if len(known) > _CACHED_PIECES:
             known.clear()
-        pieces = [t.split(" ") for t in texts]
-        new = [p for p in set(itertools.chain.from_iterable(pieces)) if p not in known]
+        pieces = [t.replace("\n", " ").split(" ") for t in texts]
+        new = set(itertools.chain.from_iterable(pieces)).difference(known)
         split = {p: (w, p[len(w) :]) for p in new if (w := p.rstrip(_CLOSING)) != p and w[-1:].lower().isalpha()}
         self._add(list({q for p in new for q in split.get(p, (p,)) if q not in known}))
         known.update((p, known[word] + known[end]) for p, (word, end) in split.items())
@@ -83,6 +84,7 @@ _encoders: dict[tuple[str, str], TextEncoder] = {}
 
 
 def _encoder(path: str, dtype: str) -> TextEncoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps all cores busy with tasks
     if (path, dtype) not in _encoders:
         _encoders[path, dtype] = TextEncoder(path, dtype)
     return _encoders[path, dtype]

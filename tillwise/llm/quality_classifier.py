@@ -45,7 +45,9 @@ def feature_rows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     shift = np.uint64(64 - TABLE_BITS)
     words = span_hashes(data, starts, ends, lower=False)
     yield (words >> shift).astype(np.int32), bounds
-    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    again = np.r_[False, words[1:] == words[:-1]][: len(words)]
+    again[bounds[bounds < len(words)]] = False  # the word before belongs to another text
+    again = np.flatnonzero(again)
     yield np.zeros(len(again), np.int32), np.searchsorted(again, bounds)
     inside = byte_ranges(starts, ends)
     last = np.repeat(ends, ends - starts)

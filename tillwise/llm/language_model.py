@@ -16,7 +16,6 @@ Scoring normalises over all outcomes with batched matrix products.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,9 +27,10 @@ from pyspark.sql import functions as F
 from tillwise.llm.word_hashes import slices, span_hashes, text_bytes, word_spans
 from tillwise.operators.storage import checkpoint
 
-#: Words with an outcome of their own at least; in large vocabularies their number grows with the square root.
+#: Words with an outcome of their own at least. Their number grows with the fourth root of the
+#: vocabulary, as the time for each token grows with it.
 FREQUENT = 128
-_ROOTS_PER_WORD = 5
+_PER_FOURTH_ROOT = 5
 CLASSES = 256
 CONTEXT = 4
 WIDTH = 16
@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 def _gather(vocabulary: DataFrame) -> Counts:
     """What every worker needs of the counts: ``SHARED_WORDS`` and two numbers per outcome at most."""
     all_of = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    own = max(FREQUENT, math.isqrt(all_of.words) // _ROOTS_PER_WORD)
+    own = max(FREQUENT, int(_PER_FOURTH_ROOT * all_of.words**0.25))
     top = vocabulary.orderBy(F.desc("n"), "word").limit(own).toPandas()
     totals, words, outcomes = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros(own + CLASSES)
     outcomes[: len(top)] = top.n

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows
@@ -90,6 +91,16 @@ def test_daily_counts_follow_staged_orders(spark, data_dir, scratch):
     assert rows(daily.collect()) == rows(want.collect())
 
 
+@pytest.mark.parametrize("name", ["stream_daily_orders"])
+def test_streams_read_exports_of_several_part_files(spark, data_dir, scratch, name):
+    source, folder = str(data_dir / "sf0.001"), tempfile.mkdtemp(dir=scratch)
+    for table in ("shop_orders", "shop_order_items"):
+        read_raw_table(spark, source, table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    query = getattr(catalog, name)
+    got = rows(query(spark, folder).collect())
+    assert got and got == rows(query(spark, source).collect())
+
+
 def test_incremental_refreshes_equal_full_rebuild(spark, data_dir, scratch):
     sf = str(data_dir / "sf0.001")
     source, root, full = (tempfile.mkdtemp(dir=scratch) for _ in range(3))

@@ -158,6 +158,14 @@ def _daily_changes(best: DataFrame, earlier: DataFrame, keys: Sequence[str]) ->
     return _day_counts(changed, 1).unionByName(_day_counts(replaced, -1))
 
 
+def export_pattern(source_dir: str, raw_table: str) -> str:
+    """Where a stream finds the export of ``raw_table``: one file or a folder of part files.
+
+    Streams take a plain path for a folder, so a single file is only read by a pattern.
+    """
+    return f"{source_dir.rstrip('/')}/{{{raw_table}}}.parquet"
+
+
 def stream_stage(
     spark: SparkSession,
     spec: StagedStream,
@@ -169,9 +177,11 @@ def stream_stage(
     daily_root: str | None = None,
     file_glob: str | None = None,
 ) -> None:
-    """Run the stream over every file now in folder ``source`` and stop (``availableNow``).
+    """Run the stream over every file now in ``source`` and stop (``availableNow``).
+
+    ``file_glob`` limits the stream to matching file names.
 
-    ``file_glob`` limits the stream to matching file names in that folder.
+    ``source`` is a folder or a pattern of files and folders, see ``export_pattern``.
 
     Call again after more files arrive, or after a crash: progress resumes from
     ``checkpoint_location`` without loss or double counting.
@@ -201,7 +211,6 @@ def stream_daily_orders(
     root: str,
     params: RunParams = RunParams(),
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Staged orders and their running daily counts from the order stream under ``root``."""
     stream_stage(
@@ -213,6 +222,5 @@ def stream_daily_orders(
         params,
         max_files_per_trigger,
         daily_root=f"{root}/daily_orders",
-        file_glob=file_glob,
     )
     return daily_counts(spark, f"{root}/daily_orders")

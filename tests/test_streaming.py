@@ -91,7 +91,7 @@ def test_daily_counts_follow_staged_orders(spark, data_dir, scratch):
     assert rows(daily.collect()) == rows(want.collect())
 
 
-@pytest.mark.parametrize("name", ["stream_daily_orders", "stream_stage_order_items"])
+@pytest.mark.parametrize("name", ["stream_daily_orders", "stream_stage_orders", "stream_stage_order_items"])
 def test_streams_read_exports_of_several_part_files(spark, data_dir, scratch, name):
     source, folder = str(data_dir / "sf0.001"), tempfile.mkdtemp(dir=scratch)
     for table in ("shop_orders", "shop_order_items"):

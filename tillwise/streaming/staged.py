@@ -175,12 +175,9 @@ def stream_stage(
     params: RunParams = RunParams(),
     max_files_per_trigger: int | None = None,
     daily_root: str | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Run the stream over every file now in ``source`` and stop (``availableNow``).
 
-    ``file_glob`` limits the stream to matching file names.
-
     ``source`` is a folder or a pattern of files and folders, see ``export_pattern``.
 
     Call again after more files arrive, or after a crash: progress resumes from
@@ -189,8 +186,6 @@ def stream_stage(
     reader = spark.readStream.schema(RAW_SCHEMAS[spec.raw_table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     cleaned = spec.clean(reader.parquet(source), params)
 
     def each(batch: DataFrame, batch_id: int) -> None:

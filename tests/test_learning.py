@@ -49,6 +49,23 @@ def test_churn_ranks_held_out_customers(spark, orders):
     assert learned >= recency_rule - 0.01
 
 
+@pytest.mark.parametrize("fit", [learning.churn_model, learning.customer_clusters])
+def test_fitting_computes_the_orders_once(spark, fit):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    orders = spark.range(200).select(
+        F.concat(F.lit("p"), F.col("id") % 60).alias("customer_unique_id"),
+        F.date_add(F.lit(dt.date(2023, 1, 1)), (F.col("id") * 7919 % 364).cast("int")).cast("timestamp_ntz").alias("order_purchase_timestamp"),
+        F.udf(count, "long")("id").alias("order_value"),
+    )
+    assert fit(orders, dt.datetime(2024, 1, 1)).count() == 60
+    assert seen.value == 200
+
+
 def test_holdout_accuracy_equals_the_share_of_ordered_pairs(spark, data_dir):
     scores = [(i, float(i * 7 % 5), i % 3 == 0) for i in range(40)]
     df = spark.createDataFrame(scores, "id long, score double, hit boolean")

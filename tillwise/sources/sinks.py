@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.storage import checkpoint
+from tillwise.operators.storage import store
 
 # A check returns rows of (check, violations); any positive count blocks publishing.
 Check = Callable[[DataFrame], DataFrame]
@@ -52,12 +52,12 @@ def replace_table(df: DataFrame, root: str, name: str) -> int:
 def publish(df: DataFrame, root: str, name: str, check: Check | None = None, stored: bool = False) -> int:
     """Overwrite table ``name`` under ``root`` with ``df`` after ``check`` passes.
 
-    The frame is materialised once in the shared checkpoint folder, checked
+    The frame is stored once in the shared checkpoint folder, checked
     there, and only then written, so a failed check leaves the previous table
-    untouched and the checks do not recompute the table. A frame that is only
-    read from files needs no such copy: pass ``stored``. Returns the row count.
+    untouched and the checks do not recompute the table. A frame that is read
+    from files, row by row, needs no such copy: pass ``stored``. Returns the row count.
     """
-    ready = df if check is None or stored else checkpoint(df)
+    ready = df if check is None or stored else store(df)
     if check is not None:
         failed = [r for r in check(ready).collect() if r["violations"]]
         if failed:

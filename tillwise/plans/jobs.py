@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import keep_first, run_concurrently
 from tillwise.params import RunParams
 from tillwise.plans import dashboard, quality, staging
-from tillwise.plans.model import DERIVED_LEVELS, DERIVED_TABLES, Model
+from tillwise.plans.model import DERIVED_LEVELS, DERIVED_TABLES, ROW_BY_ROW, Model
 from tillwise.schemas import TABLE_DDL, table_schema
 from tillwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, MissingTableError, read_csv_table, read_exports, read_raw_tables
 from tillwise.sources.sinks import (
@@ -153,7 +153,7 @@ def build_warehouse_tables(model: Model, warehouse_root: str) -> list[tuple[str,
     for level in DERIVED_LEVELS:
         # tables of one level are built (surrogate keys numbered) and written side by side
         def write(name: str) -> int:
-            return publish(model.table(name), warehouse_root, name, derived_checks(name))
+            return publish(model.table(name), warehouse_root, name, derived_checks(name), stored=name in ROW_BY_ROW)
 
         for name, n in zip(level, run_concurrently([lambda name=name: write(name) for name in level])):
             sizes[name] = n

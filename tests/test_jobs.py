@@ -51,6 +51,20 @@ def test_rerun_gives_identical_tables(etl, spark, data_dir, scratch):
         assert rows(first) == rows(second), name
 
 
+def test_monthly_figures_are_built_from_the_order_fact(spark, data_dir, scratch, monkeypatch):
+    sf, root, inputs = str(data_dir / "sf0.001"), fresh(scratch, "etl-monthly"), {}
+
+    def noting(df, root, name, *args, **options):
+        inputs[name] = df.inputFiles()
+        return publish(df, root, name, *args, **options)
+
+    monkeypatch.setattr(jobs, "publish", noting)
+    jobs.run_etl(spark, sf, root)
+    for name, source in (("mart_monthly_sales", "fct_sales"), ("analytics_monthly_revenue", "mart_monthly_sales")):
+        assert inputs[name] and all(f"/{source}/" in file for file in inputs[name])
+        assert rows(read_table(spark, f"{root}/warehouse", name).collect()) == rows(getattr(catalog, name)(spark, sf).collect())
+
+
 def test_export_round_trip(etl, spark):
     root, counts = etl
     for name in jobs.BI_TABLES:

@@ -159,6 +159,8 @@ def build_warehouse_tables(model: Model, warehouse_root: str) -> list[tuple[str,
             sizes[name] = n
             if name != "analytics_monthly_revenue":
                 model.__dict__[name] = read_table(spark, warehouse_root, name)
+        if "fct_sales" in level:  # the monthly figures need no further join of orders and lines
+            model.__dict__["sales_rows"] = model.fct_sales
     return [(name, sizes[name]) for name in DERIVED_TABLES]
 
 

@@ -15,7 +15,7 @@ from tillwise.plans import catalog, jobs, staging
 from tillwise.plans.model import DERIVED_TABLES
 from tillwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, read_raw_table
 from tillwise.sources.sinks import read_table
-from tillwise.streaming.staged import ORDER_ITEMS, ORDERS, compact_tables, latest_table, stored_lines, stream_daily_orders, stream_stage
+from tillwise.streaming.staged import ORDER_ITEMS, ORDERS, compact_tables, latest_table, merge_batch, stored_lines, stream_daily_orders, stream_stage
 
 
 def test_order_stream_with_restarts_equals_staging(spark, data_dir, scratch):
@@ -76,6 +76,22 @@ def test_compaction_changes_no_row_even_if_it_stops(spark, scratch):
     assert kept() == {"a": 3, "b5": 15, "b6": 1, "b7": 17, "b8": 18}
 
 
+def test_compaction_never_adds_files(spark, scratch):
+    root, setting = tempfile.mkdtemp(dir=scratch), "spark.sql.adaptive.coalescePartitions.enabled"
+    lines = spark.range(400).select(F.col("id").cast("string").alias("order_id"), F.col("id").alias("src_line"))
+    for batch in range(2):
+        merge_batch(ORDERS, lines, batch, f"{root}/stg")
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # from here on every write has several files, as with large batches
+    try:
+        merge_batch(ORDERS, lines, 2, f"{root}/stg")
+        row = compact_tables(spark, {"stg_orders": (ORDERS, f"{root}/stg")}).first()
+    finally:
+        spark.conf.set(setting, usual)
+    assert row.row_count == 400
+    assert row.files_after <= row.files_before
+
+
 def test_daily_counts_follow_staged_orders(spark, data_dir, scratch):
     sf = str(data_dir / "sf0.001")
     raw = read_raw_table(spark, sf, "shop_orders")

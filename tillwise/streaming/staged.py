@@ -61,10 +61,15 @@ def _batches(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _numbers(df: DataFrame | None, partition: str) -> list[int]:
-    """The partition values of a stored table in ascending order, from its file names alone."""
+def _file_numbers(df: DataFrame | None, partition: str) -> list[int]:
+    """The partition value of each file of a stored table that has one, from the file names alone."""
     found = (re.search(rf"/{partition}=(\d+)/", file) for file in (df.inputFiles() if df is not None else []))
-    return sorted({int(m[1]) for m in found if m})
+    return [int(m[1]) for m in found if m]
+
+
+def _numbers(df: DataFrame | None, partition: str) -> list[int]:
+    """The partition values of a stored table in ascending order."""
+    return sorted(set(_file_numbers(df, partition)))
 
 
 def stored_lines(spark: SparkSession, root: str) -> DataFrame | None:
@@ -103,6 +108,9 @@ def compact(spark: SparkSession, spec: StagedStream, root: str) -> None:
     left alone. Readers open the joined batches once Spark has put all of them in
     place, and until then the single ones, so a run that stops part-way changes
     nothing. Superseded files are no longer opened but stay where they are.
+
+    Spark sizes the new files as it does any shuffle, so that no task's share grows
+    with the table, but there are never more of them than they replace.
     """
     through = max(_numbers(_batches(spark, f"{root}-compacted"), "through"), default=-1)
     numbers = [n for n in _numbers(_batches(spark, root), "batch") if n > through]
@@ -110,7 +118,8 @@ def compact(spark: SparkSession, spec: StagedStream, root: str) -> None:
         return
     lines = stored_lines(spark, root)
     old = lines.where(F.col("batch") <= numbers[-2])
-    best = keep_first(old.drop("batch"), list(spec.keys)).coalesce(max(1, len(old.inputFiles()) - 1))
+    replaced = len(lines.inputFiles()) - sum(n > numbers[-2] for n in _file_numbers(lines, "batch"))
+    best = keep_first(old.drop("batch"), list(spec.keys)).coalesce(replaced)
     new = best.withColumn("through", F.lit(numbers[-2])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     new.partitionBy("through").parquet(f"{root}-compacted")
 
